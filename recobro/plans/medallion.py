@@ -140,3 +140,19 @@ def silver_generic_refresh_run(spark: SparkSession, bronze_root: str, silver_roo
         rows.append((t, obs_in.get["rows"], obs_out.get["rows"]))
         log.info("generic silver %s: %d rows in, %d rows out", t, rows[-1][1], rows[-1][2])
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
+
+
+def write_quarantine(tagged: DataFrame, quarantine_path: str, valid_path: str) -> dict:
+    """Write rows with a reason to the quarantine table and the rest to the valid table; log counts per reason.
+
+    The tagged rows are checkpointed once to the shared checkpoint folder, so the
+    two writes and the count do not recompute the rule joins and a lost executor
+    does not send the job back to the raw extracts.
+    """
+    stable = tagged.checkpoint()
+    write_parquet(stable.filter(F.col("reason").isNotNull()), quarantine_path)
+    write_parquet(stable.filter(F.col("reason").isNull()), valid_path)
+    counts = {r["reason"]: r["n"] for r in stable.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for reason, n in sorted(counts.items(), key=lambda kv: str(kv[0])):
+        log.info("quarantine %s: %d rows", reason or "valid", n)
+    return counts
