@@ -10,7 +10,6 @@ totals and the two contact counts are zero-filled, and nothing is rounded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recobro.functions.numeric import fill_zero, safe_divide
 from recobro.operators.aggregates import (
@@ -97,6 +96,3 @@ def kpi_cliente_dedup(
 def one_row_per_customer(kpis: DataFrame) -> DataFrame:
     """Reduce KPI rows to one per customer id (repeated customers give equal measures)."""
     return kpis.dropDuplicates(["customer_id"])
-
-
-__all__ = ["KPI_CLIENTE_COLUMNS", "kpi_cliente", "kpi_deuda_categoria", "kpi_cliente_dedup", "one_row_per_customer", "F"]

@@ -89,3 +89,32 @@ def running_sum_by_key(
         .withColumn(out, F.coalesce(F.col("_local"), zero) + F.coalesce(F.col("_offset"), zero))
         .drop("_local", "_offset")
     )
+
+
+def running_sums_by_key(
+    df: DataFrame,
+    key: str,
+    chunk: str,
+    order: list[Column],
+    values: list[str],
+    value_type: str = "double",
+    chunk_nulls_last: bool = True,
+) -> DataFrame:
+    """Add ``<value>_before`` for each value: its sum over earlier rows of the same key.
+
+    The multi-column form of ``running_sum_by_key``: one local window, one
+    per-chunk summary and one join, whatever the number of values.
+    """
+    zero = F.lit(0).cast(value_type)
+    cast = {v: F.coalesce(F.col(v).cast(value_type), zero) for v in values}
+    local_w = Window.partitionBy(key, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.select("*", *[F.sum(cast[v]).over(local_w).alias(f"_l_{v}") for v in values])
+    chunk_w = Window.partitionBy(key).orderBy(_chunk_order(chunk, chunk_nulls_last)).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(key, chunk).agg(*[F.sum(cast[v]).alias(f"_t_{v}") for v in values])
+    offsets = totals.select(key, chunk, *[F.sum(f"_t_{v}").over(chunk_w).alias(f"_o_{v}") for v in values])
+    joined = local.join(offsets, [local[key].eqNullSafe(offsets[key]), local[chunk].eqNullSafe(offsets[chunk])], "inner")
+    out = joined.select(
+        local["*"],
+        *[(F.coalesce(F.col(f"_l_{v}"), zero) + F.coalesce(offsets[f"_o_{v}"], zero)).alias(f"{v}_before") for v in values],
+    )
+    return out.drop(*[f"_l_{v}" for v in values])

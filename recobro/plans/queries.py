@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from recobro.operators import aggregates, approx, attribution, balances, customers, history, kpis, quality, reports
+from recobro.operators import aggregates, approx, attribution, balances, components, customers, history, kpis, models, quality, reports
 from recobro.operators.silver import drop_duplicate_rows
 from recobro.plans import medallion
 from recobro.plans.common import raw, silver, silver_distinct
@@ -467,3 +467,37 @@ def recovery_rate_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
 def stratified_debt_sample(spark: SparkSession, raw_root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable 1% sample of distinct Silver debts, every status sampled at the same rate."""
     return approx.stratified_sample(silver_distinct(spark, raw_root, "deuda"), fraction, seed)
+
+
+# ---------------------------------------------------------------- graphs and models
+
+
+def shared_contact_components(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customers linked through shared phones or national IDs, transitively, with component id and size."""
+    return components.shared_contact_components(raw(spark, raw_root, "clientes"))
+
+
+def customer_segments_kmeans(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Five customer segments by debt, payment and contact intensity."""
+    return models.kmeans_segments(models.segment_features(kpi_cliente_dedup(spark, raw_root)))
+
+
+def payment_propensity_model(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Held-out customers scored for the chance of paying in the year after the cutoff."""
+    return models.payment_propensity(
+        silver(spark, raw_root, "clientes"),
+        silver(spark, raw_root, "deuda"),
+        silver(spark, raw_root, "pagos"),
+        silver(spark, raw_root, "gestiones_cobranza"),
+        silver(spark, raw_root, "promesas_pago"),
+    )
+
+
+def promise_kept_model(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Held-out promises scored for the chance of being kept, from history before each promise."""
+    return models.promise_kept(
+        promise_compliance(spark, raw_root),
+        silver(spark, raw_root, "pagos"),
+        silver(spark, raw_root, "gestiones_cobranza"),
+        silver(spark, raw_root, "deuda"),
+    )
