@@ -18,6 +18,7 @@ from recobro.plans import medallion
 from recobro.plans.common import raw, silver, silver_distinct
 from recobro.sources.storage import layer_path, work_root, write_parquet
 from recobro.specs import EVENT_DATE, SILVER_SPECS, TABLE_KEY
+from recobro.streaming import streams
 
 # ---------------------------------------------------------------- Silver tables
 
@@ -501,3 +502,64 @@ def promise_kept_model(spark: SparkSession, raw_root: str) -> DataFrame:
         silver(spark, raw_root, "gestiones_cobranza"),
         silver(spark, raw_root, "deuda"),
     )
+
+
+# ---------------------------------------------------------------- streaming
+# Each streaming job treats the raw root as the landing folder of one extract
+# and runs until everything landed so far is processed.
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    lake = work_root(spark, name)
+    return layer_path(lake, "silver", name), layer_path(lake, "_checkpoints", name)
+
+
+def stream_pagos_to_silver(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Landed payment extracts cleaned into Silver by a restartable stream."""
+    target, checkpoint = _stream_paths(spark, "stream_pagos")
+    streams.stream_to_silver(spark, raw_root, "pagos", target, checkpoint, file_glob="pagos.parquet")
+    return spark.read.parquet(target)
+
+
+def stream_promesas_to_silver(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Landed promise extracts cleaned into Silver by a restartable stream."""
+    target, checkpoint = _stream_paths(spark, "stream_promesas")
+    streams.stream_to_silver(spark, raw_root, "promesas_pago", target, checkpoint, file_glob="promesas_pago.parquet")
+    return spark.read.parquet(target)
+
+
+def stream_gestiones_dedup(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Contacts streamed into Silver with re-delivered contacts dropped."""
+    target, checkpoint = _stream_paths(spark, "stream_gestiones")
+    streams.stream_gestiones_dedup(spark, raw_root, target, checkpoint, file_glob="gestiones_cobranza.parquet")
+    return spark.read.parquet(target).drop("batch_id")
+
+
+def stream_daily_collections(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Running daily cash-collection totals kept current as payment extracts arrive."""
+    target, checkpoint = _stream_paths(spark, "stream_daily")
+    streams.stream_daily_collections(spark, raw_root, target, checkpoint, file_glob="pagos.parquet")
+    return streams.read_daily_collections(spark, target)
+
+
+def stream_customer_running_totals(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each customer's paid total and contact count kept current as extracts arrive."""
+    target, checkpoint = _stream_paths(spark, "stream_customer_totals")
+    streams.stream_customer_running_totals(
+        spark, raw_root, target, checkpoint, pagos_glob="pagos.parquet", gestiones_glob="gestiones_cobranza.parquet"
+    )
+    return streams.read_current(spark, target, ["customer_id"])
+
+
+def stream_contact_overload_alerts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customer-days with more than five distinct contacts, as contacts stream in."""
+    target, checkpoint = _stream_paths(spark, "stream_overload")
+    streams.stream_contact_overload_alerts(spark, raw_root, target, checkpoint, limit=5, file_glob="gestiones_cobranza.parquet")
+    return streams.read_current(spark, f"{target}/counts", ["customer_id", "fecha_gestion"])
+
+
+def stream_windowed_collections_watermark(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Daily collection totals closed once the stream passes each day by the lateness allowance."""
+    target, checkpoint = _stream_paths(spark, "stream_windowed")
+    streams.stream_windowed_collections(spark, raw_root, target, checkpoint, file_glob="pagos.parquet")
+    return spark.read.parquet(target)

@@ -497,3 +497,31 @@ FROM pagos p"""
 TOP_CONTACTED_CUSTOMERS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY n_aprox DESC, customer_id) AS INTEGER) AS rank, customer_id, n_aprox
 FROM (SELECT customer_id, CAST(count(*) AS BIGINT) AS n_aprox FROM ({SILVER_GESTIONES_SQL}) GROUP BY customer_id)
 ORDER BY n_aprox DESC, customer_id LIMIT 20"""
+
+
+STREAM_PAGOS_TO_SILVER_SQL = silver_select("pagos", load_time=True)
+STREAM_PROMESAS_TO_SILVER_SQL = silver_select("promesas_pago", load_time=True)
+
+STREAM_GESTIONES_DEDUP_SQL = f"""SELECT gestion_id, customer_id, {label_rule('resultado')} AS resultado, {label_rule('canal')} AS canal,
+  {date_rule('fecha_gestion')} AS fecha_gestion, fecha_carga
+FROM (SELECT *, row_number() OVER (PARTITION BY gestion_id ORDER BY fecha_carga, rn) AS k
+      FROM (SELECT *, row_number() OVER () AS rn FROM gestiones_cobranza) WHERE gestion_id IS NOT NULL AND customer_id IS NOT NULL)
+WHERE k = 1"""
+
+STREAM_DAILY_COLLECTIONS_SQL = f"""SELECT fecha_pago, {money('monto_pago')} AS total_cobrado, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(DISTINCT payment_id) AS BIGINT) AS n_pagos
+FROM ({SILVER_PAGOS_SQL}) WHERE fecha_pago IS NOT NULL GROUP BY fecha_pago"""
+
+STREAM_CUSTOMER_RUNNING_TOTALS_SQL = """SELECT customer_id, coalesce(CAST(sum(CAST(monto AS DECIMAL(38,6))) AS DOUBLE), 0.0) AS total_pagado,
+  CAST(sum(is_pago) AS BIGINT) AS n_pagos, CAST(sum(is_gestion) AS BIGINT) AS n_gestiones, max(fecha_carga) AS last_load
+FROM (SELECT customer_id, monto_pago AS monto, 1 AS is_pago, 0 AS is_gestion, fecha_carga FROM pagos WHERE customer_id IS NOT NULL AND payment_id IS NOT NULL
+      UNION ALL
+      SELECT customer_id, NULL, 0, 1, fecha_carga FROM gestiones_cobranza WHERE customer_id IS NOT NULL AND gestion_id IS NOT NULL)
+GROUP BY customer_id"""
+
+STREAM_CONTACT_OVERLOAD_ALERTS_SQL = f"""SELECT customer_id, fecha_gestion, CAST(count(DISTINCT gestion_id) AS BIGINT) AS n_gestiones,
+  CAST(count(DISTINCT canal) AS BIGINT) AS n_canales
+FROM (SELECT gestion_id, customer_id, {label_rule('canal')} AS canal, {date_rule('fecha_gestion')} AS fecha_gestion FROM gestiones_cobranza
+      WHERE gestion_id IS NOT NULL AND customer_id IS NOT NULL)
+WHERE fecha_gestion IS NOT NULL
+GROUP BY customer_id, fecha_gestion HAVING count(DISTINCT gestion_id) > 5"""
