@@ -19,7 +19,6 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,15 +83,24 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame
 
 
 def _logistic_scores(train: DataFrame, test: DataFrame, feature_cols: list[str], label: str) -> DataFrame:
-    """Fit a standardised logistic regression on ``train``; add ``score`` = P(label) to ``test``."""
+    """Fit a standardised logistic regression on ``train``; add ``score`` = P(label) to ``test``.
+
+    Scoring applies the fitted coefficients as a plain column expression, so the
+    held-out rows are scored inside generated code and no model object is
+    shipped to the executors.
+    """
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="_raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     t = assembler.transform(train.withColumn("_label", F.col(label).cast("double")))
     scaler_model = scaler.fit(t)
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=100, regParam=0.01)
     model = lr.fit(scaler_model.transform(t))
-    scored = model.transform(scaler_model.transform(assembler.transform(test)))
-    return scored.withColumn("score", vector_to_array("probability")[1]).drop("_raw", "_features", "rawPrediction", "probability", "prediction")
+    means, stds, weights = scaler_model.mean.toArray(), scaler_model.std.toArray(), model.coefficients.toArray()
+    margin = F.lit(float(model.intercept))
+    for name, m, sd, w in zip(feature_cols, means, stds, weights):
+        if sd > 0:
+            margin = margin + F.lit(float(w / sd)) * (F.col(name) - F.lit(float(m)))
+    return test.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
 
 
 def payment_propensity(
