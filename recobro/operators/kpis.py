@@ -44,15 +44,16 @@ KPI_CLIENTE_COLUMNS = [
 def kpi_cliente(clientes: DataFrame, deuda: DataFrame, pagos: DataFrame, gestiones: DataFrame) -> DataFrame:
     """Per-customer KPIs from the four Silver tables.
 
-    The three fact aggregates each come out hash-partitioned on ``customer_id``,
-    so the three left joins reuse that partitioning and only the customer side
-    is shuffled once.
+    The three fact aggregates each come out hash-partitioned on ``customer_id``
+    and grow with the customer base, so they are joined with sort-merge joins
+    that reuse that partitioning: only the customer side is shuffled, once, and
+    nothing that grows with the data is broadcast.
     """
     customers = clientes.select("customer_id", "dni", "nombre")
     joined = (
-        customers.join(debts_by_customer(deuda), "customer_id", "left")
-        .join(payments_by_customer(pagos), "customer_id", "left")
-        .join(contacts_by_customer(gestiones), "customer_id", "left")
+        customers.join(debts_by_customer(deuda).hint("merge"), "customer_id", "left")
+        .join(payments_by_customer(pagos).hint("merge"), "customer_id", "left")
+        .join(contacts_by_customer(gestiones).hint("merge"), "customer_id", "left")
     )
     total_deuda = fill_zero("total_deuda")
     total_pagado = fill_zero("total_pagado")

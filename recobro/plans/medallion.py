@@ -8,6 +8,8 @@ Design choices for large inputs:
   gathered with ``observe`` during that write instead of separate counting jobs.
 * Gold is built from the stored Silver tables, not from the raw lineage, so a lost
   executor recomputes from Silver and the raw extracts are scanned only once.
+* Independent tables are written by concurrent Spark jobs, so small tables do
+  not leave the cluster idle while one task reads them.
 * Publication to the catalog happens only after both Gold tables are written.
 * Every write replaces its table, so a rerun after a stop replaces partial outputs.
 """
@@ -15,6 +17,7 @@ Design choices for large inputs:
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +54,22 @@ def write_silver_table(spark: SparkSession, raw_root: str, lake_root: str, table
     return {"table_name": table, "before": b, "after": a}
 
 
+def run_concurrently(tasks: dict):
+    """Run independent Spark actions from threads; results keep the order of ``tasks``.
+
+    Every task runs to its end and the first error, if any, is raised once they
+    are all done, so no write is left half-way because a sibling failed.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def silver_typed_refresh_run(spark: SparkSession, raw_root: str, lake_root: str) -> list[dict]:
     """Clean and write all six typed Silver tables; fail naming the path if any input is missing."""
     require_paths(spark, [raw_path(raw_root, t) for t in SILVER_TABLES])
-    return [write_silver_table(spark, raw_root, lake_root, t) for t in SILVER_TABLES]
+    done = run_concurrently({t: (lambda t=t: write_silver_table(spark, raw_root, lake_root, t)) for t in SILVER_TABLES})
+    return [done[t] for t in SILVER_TABLES]
 
 
 def silver_summary(spark: SparkSession, audits: list[dict]) -> DataFrame:
@@ -89,17 +104,18 @@ def write_kpi_deuda_categoria(df: DataFrame, path: str) -> int:
 def gold_kpi_refresh_run(spark: SparkSession, lake_root: str) -> dict[str, int]:
     """Build both KPI tables from the stored Silver tables and write them to the Gold layer."""
     s = {t: read_table(spark, layer_path(lake_root, "silver", t)) for t in ("clientes", "deuda", "pagos", "gestiones_cobranza", "productos")}
-    counts = {
-        "kpi_cliente": write_kpi_cliente(
-            kpi_cliente(s["clientes"], s["deuda"], s["pagos"], s["gestiones_cobranza"]),
-            layer_path(lake_root, "gold", "kpi_cliente"),
-        ),
-        "kpi_deuda_categoria": write_kpi_deuda_categoria(
-            kpi_deuda_categoria(s["deuda"], s["productos"]),
-            layer_path(lake_root, "gold", "kpi_deuda_categoria"),
-        ),
-    }
-    return counts
+    return run_concurrently(
+        {
+            "kpi_cliente": lambda: write_kpi_cliente(
+                kpi_cliente(s["clientes"], s["deuda"], s["pagos"], s["gestiones_cobranza"]),
+                layer_path(lake_root, "gold", "kpi_cliente"),
+            ),
+            "kpi_deuda_categoria": lambda: write_kpi_deuda_categoria(
+                kpi_deuda_categoria(s["deuda"], s["productos"]),
+                layer_path(lake_root, "gold", "kpi_deuda_categoria"),
+            ),
+        }
+    )
 
 
 def gold_publish_bi_run(spark: SparkSession, lake_root: str, database: str) -> dict[str, int]:
