@@ -54,26 +54,39 @@ def _nearest(centres: list[tuple[float, ...]]) -> Column:
     return choice.cast("int")
 
 
+def _cluster_means(features: DataFrame, centres: list[tuple[float, ...]]) -> list[tuple[float, ...] | None]:
+    """Mean feature vector of each cluster under ``centres``, in one global aggregation pass."""
+    cluster = _nearest(centres)
+    aggs = []
+    for k in range(len(centres)):
+        member = cluster == k
+        aggs.append(F.count_if(member).alias(f"n{k}"))
+        aggs += [F.sum(F.when(member, F.col(f))).alias(f"s{k}_{f}") for f in SEGMENT_FEATURES]
+    row = features.agg(*aggs).first()
+    return [
+        tuple(row[f"s{k}_{f}"] / row[f"n{k}"] for f in SEGMENT_FEATURES) if row[f"n{k}"] else None for k in range(len(centres))
+    ]
+
+
 def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """(customer_id, cluster, c1, c2, c3) at a fixed point of Lloyd's algorithm."""
-    features = features.checkpoint()
+    """(customer_id, cluster, c1, c2, c3) at a fixed point of Lloyd's algorithm.
+
+    Spark ML's k-means runs the bulk of the iterations; exact Lloyd steps then
+    continue until no centre moves at all, which makes the result a fixed point
+    rather than merely within a tolerance.  The features are checkpointed to the
+    shared checkpoint folder and cached, so each step is one scan of memory.
+    """
+    features = features.checkpoint().cache()
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="features").transform(features)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, initSteps=1, featuresCol="features").fit(vec)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     for step in range(MAX_LLOYD_STEPS):
-        means = (
-            features.withColumn("cluster", _nearest(centres))
-            .groupBy("cluster")
-            .agg(*[F.avg(f).alias(f) for f in SEGMENT_FEATURES])
-            .collect()
-        )
-        updated = list(centres)
-        for row in means:
-            updated[row["cluster"]] = tuple(float(row[f]) for f in SEGMENT_FEATURES)
+        means = _cluster_means(features, centres)
+        updated = [m if m is not None else c for m, c in zip(means, centres)]
         moved = max(abs(a - b) for old, new in zip(centres, updated) for a, b in zip(old, new))
         centres = updated
         if moved == 0.0:
-            log.info("k-means fixed point after %d Lloyd steps", step + 1)
+            log.info("k-means fixed point after %d exact Lloyd steps", step + 1)
             break
     else:
         raise RuntimeError("k-means did not reach a fixed point")
