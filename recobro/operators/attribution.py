@@ -139,3 +139,34 @@ def channel_attribution_summary(attribution: DataFrame) -> DataFrame:
         money_sum("monto_pago").alias("total_atribuido"),
         F.avg("dias_desde_gestion").alias("avg_dias"),
     )
+
+
+def contact_payment_conversion(gestiones_distinct: DataFrame, pagos_distinct: DataFrame, window_days: int = PROMISE_WINDOW_DAYS) -> DataFrame:
+    """Per channel: contacts followed by a positive payment of the same customer within ``window_days``.
+
+    A contact converts when the customer has a payment with a positive amount
+    dated from the contact date to ``window_days`` days after it, inclusive.
+    Each contact is matched against one row per (customer, paying day), so the
+    work is a fixed multiple of the contacts, however many payments a customer has.
+    """
+    paying_days = (
+        pagos_distinct.filter(F.col("fecha_pago").isNotNull() & (F.col("monto_pago") > 0))
+        .select("customer_id", F.col("fecha_pago").alias("_day"))
+        .distinct()
+        .withColumn("_paid", F.lit(True))
+    )
+    contacts = gestiones_distinct.filter(F.col("fecha_gestion").isNotNull())
+    cols = contacts.columns
+    offered = contacts.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(window_days))).alias("_k")).withColumn(
+        "_day", F.date_add("fecha_gestion", F.col("_k"))
+    )
+    converted = (
+        offered.join(paying_days, ["customer_id", "_day"], "left")
+        .groupBy(*cols)
+        .agg(F.max(F.coalesce(F.col("_paid"), F.lit(False))).alias("_converted"))
+    )
+    return converted.groupBy("canal").agg(
+        F.count(F.lit(1)).alias("n_gestiones"),
+        F.count_if("_converted").alias("n_convertidas"),
+        (F.count_if("_converted") / F.count(F.lit(1))).alias("tasa_conversion"),
+    )

@@ -138,3 +138,38 @@ def recovery_cohort_by_due_month(balances: DataFrame, pagos_distinct: DataFrame)
         .select("cohort", F.col("age").cast("int").alias("age"), "deuda_cohorte", cumulative.cast("double").alias("pagado_acumulado"))
         .withColumn("tasa", F.col("pagado_acumulado") / F.col("deuda_cohorte"))
     )
+
+
+def customer_monthly_balance(deuda_distinct: DataFrame, pagos_distinct: DataFrame) -> DataFrame:
+    """Running balance per customer at the end of every month with debt falling due or a payment.
+
+    Debts count in the month they fall due and payments in the month they are
+    dated; rows without a date are left out.  Movements are first reduced to one
+    row per customer and month, so the running window per customer covers at
+    most one row per month of history, however many rows the customer has.
+    """
+    debt = (
+        deuda_distinct.filter(F.col("fecha_vencimiento").isNotNull())
+        .groupBy("customer_id", F.trunc("fecha_vencimiento", "month").alias("month"))
+        .agg(F.sum(F.col("monto_deuda").cast(MONEY_DECIMAL)).alias("deuda_mes"))
+    )
+    paid = (
+        pagos_distinct.filter(F.col("fecha_pago").isNotNull())
+        .groupBy("customer_id", F.trunc("fecha_pago", "month").alias("month"))
+        .agg(F.sum(F.col("monto_pago").cast(MONEY_DECIMAL)).alias("pagado_mes"))
+    )
+    zero = F.lit(0).cast(MONEY_DECIMAL)
+    moves = debt.join(paid, ["customer_id", "month"], "full").select(
+        "customer_id", "month", F.coalesce("deuda_mes", zero).alias("deuda_mes"), F.coalesce("pagado_mes", zero).alias("pagado_mes")
+    )
+    w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    deuda_acum, pagado_acum = F.sum("deuda_mes").over(w), F.sum("pagado_mes").over(w)
+    return moves.select(
+        "customer_id",
+        "month",
+        F.col("deuda_mes").cast("double").alias("deuda_mes"),
+        F.col("pagado_mes").cast("double").alias("pagado_mes"),
+        deuda_acum.cast("double").alias("deuda_acumulada"),
+        pagado_acum.cast("double").alias("pagado_acumulado"),
+        (deuda_acum - pagado_acum).cast("double").alias("saldo"),
+    )

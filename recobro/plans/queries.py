@@ -271,6 +271,11 @@ def recovery_cohort_by_due_month(spark: SparkSession, raw_root: str) -> DataFram
     return balances.recovery_cohort_by_due_month(_balances(spark, raw_root), silver_distinct(spark, raw_root, "pagos"))
 
 
+def customer_monthly_balance(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Running balance per customer at the end of each month with debt due or payments."""
+    return balances.customer_monthly_balance(silver_distinct(spark, raw_root, "deuda"), silver_distinct(spark, raw_root, "pagos"))
+
+
 # ---------------------------------------------------------------- promises and attribution
 
 
@@ -296,6 +301,13 @@ def channel_attribution_summary(spark: SparkSession, raw_root: str) -> DataFrame
     return attribution.channel_attribution_summary(payment_contact_attribution(spark, raw_root))
 
 
+def contact_payment_conversion(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per channel, the share of contacts followed by a payment within seven days."""
+    return attribution.contact_payment_conversion(
+        silver_distinct(spark, raw_root, "gestiones_cobranza"), silver_distinct(spark, raw_root, "pagos")
+    )
+
+
 # ---------------------------------------------------------------- customer views
 
 

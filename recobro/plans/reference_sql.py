@@ -525,3 +525,26 @@ FROM (SELECT gestion_id, customer_id, {label_rule('canal')} AS canal, {date_rule
       WHERE gestion_id IS NOT NULL AND customer_id IS NOT NULL)
 WHERE fecha_gestion IS NOT NULL
 GROUP BY customer_id, fecha_gestion HAVING count(DISTINCT gestion_id) > 5"""
+
+
+CUSTOMER_MONTHLY_BALANCE_SQL = f"""WITH d AS (SELECT customer_id, CAST(date_trunc('month', fecha_vencimiento) AS DATE) AS month,
+                  sum(CAST(monto_deuda AS DECIMAL(38,6))) AS deuda_mes
+           FROM {_distinct('deuda')} WHERE fecha_vencimiento IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT customer_id, CAST(date_trunc('month', fecha_pago) AS DATE) AS month, sum(CAST(monto_pago AS DECIMAL(38,6))) AS pagado_mes
+      FROM {_distinct('pagos')} WHERE fecha_pago IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT customer_id, month, coalesce(d.deuda_mes, 0) AS deuda_mes, coalesce(p.pagado_mes, 0) AS pagado_mes
+      FROM d FULL JOIN p USING (customer_id, month)),
+c AS (SELECT *, sum(deuda_mes) OVER w AS da, sum(pagado_mes) OVER w AS pa FROM m
+      WINDOW w AS (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT customer_id, month, CAST(deuda_mes AS DOUBLE) AS deuda_mes, CAST(pagado_mes AS DOUBLE) AS pagado_mes,
+  CAST(da AS DOUBLE) AS deuda_acumulada, CAST(pa AS DOUBLE) AS pagado_acumulado, CAST(da - pa AS DOUBLE) AS saldo
+FROM c"""
+
+CONTACT_PAYMENT_CONVERSION_SQL = f"""WITH g AS (SELECT row_number() OVER () AS rid, * FROM {_distinct('gestiones_cobranza')} WHERE fecha_gestion IS NOT NULL),
+pd AS (SELECT DISTINCT customer_id, fecha_pago FROM {_distinct('pagos')} WHERE fecha_pago IS NOT NULL AND monto_pago > 0),
+c AS (SELECT g.rid, any_value(g.canal) AS canal, count(pd.fecha_pago) > 0 AS converted
+      FROM g LEFT JOIN pd ON pd.customer_id = g.customer_id AND pd.fecha_pago BETWEEN g.fecha_gestion AND g.fecha_gestion + 7
+      GROUP BY g.rid)
+SELECT canal, CAST(count(*) AS BIGINT) AS n_gestiones, CAST(count(*) FILTER (WHERE converted) AS BIGINT) AS n_convertidas,
+  CAST(count(*) FILTER (WHERE converted) AS DOUBLE) / count(*) AS tasa_conversion
+FROM c GROUP BY canal"""
