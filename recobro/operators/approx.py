@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recobro.operators.kpis import one_row_per_customer
 from recobro.operators.reports import month_of, ranked_top
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps every
@@ -58,7 +59,7 @@ def approx_top_contacted_customers(gestiones: DataFrame, k: int = 20) -> DataFra
 
 def recovery_rate_quantiles(kpi_rows: DataFrame) -> DataFrame:
     """Approximate deciles of the customer recovery rate, one customer counted once."""
-    rates = kpi_rows.dropDuplicates(["customer_id"]).filter(F.col("tasa_recuperacion").isNotNull())
+    rates = one_row_per_customer(kpi_rows).filter(F.col("tasa_recuperacion").isNotNull())
     summary = rates.agg(
         F.percentile_approx("tasa_recuperacion", DECILES, QUANTILE_ACCURACY).alias("_v"), F.count(F.lit(1)).alias("n")
     )

@@ -22,6 +22,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recobro.operators.kpis import one_row_per_customer
 from recobro.operators.sequencing import running_sums_by_key
 
 log = logging.getLogger("recobro")
@@ -34,7 +35,7 @@ MAX_LLOYD_STEPS = 10_000
 
 def segment_features(kpi_rows: DataFrame) -> DataFrame:
     """One row per customer id: log-scaled debt, payment and contact intensity."""
-    one = kpi_rows.dropDuplicates(["customer_id"])
+    one = one_row_per_customer(kpi_rows)
     return one.select(
         "customer_id",
         F.log1p(F.greatest(F.col("total_deuda"), F.lit(0.0))).alias("x1"),

@@ -198,3 +198,25 @@ def test_stratified_sample_bounds_and_repeatable(spark, root):
         assert abs(kept.get(stratum, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
     assert normalized(q.stratified_debt_sample(spark, root).collect()) == normalized(rows)
     assert sample.exceptAll(population).count() == 0
+
+
+def test_gold_does_not_depend_on_partitioning(spark, root):
+    from recobro.operators.kpis import kpi_cliente
+
+    def build(n):
+        tables = [q.silver(spark, root, t).repartition(n) for t in ("clientes", "deuda", "pagos", "gestiones_cobranza")]
+        return normalized(kpi_cliente(*tables).collect())
+
+    assert build(1) == build(7)
+
+
+def test_category_totals_sum_to_debt_total_with_unique_products(spark, root):
+    from recobro.functions.numeric import money_sum
+    from recobro.operators.kpis import kpi_deuda_categoria
+
+    deuda = q.silver(spark, root, "deuda")
+    productos = q.silver(spark, root, "productos").dropDuplicates(["product_id"])
+    by_category = kpi_deuda_categoria(deuda, productos)
+    total = deuda.agg(money_sum("monto_deuda")).first()[0]
+    assert abs(by_category.agg(F.sum("total_deuda_categoria")).first()[0] - total) < 1e-6 * max(1.0, abs(total))
+    assert by_category.agg(F.sum("num_deudas_categoria")).first()[0] >= deuda.select("debt_id").distinct().count()
