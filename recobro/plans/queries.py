@@ -544,7 +544,7 @@ def stream_gestiones_dedup(spark: SparkSession, raw_root: str) -> DataFrame:
     """Contacts streamed into Silver with re-delivered contacts dropped."""
     target, checkpoint = _stream_paths(spark, "stream_gestiones")
     streams.stream_gestiones_dedup(spark, raw_root, target, checkpoint, file_glob="gestiones_cobranza.parquet")
-    return spark.read.parquet(target).drop("batch_id")
+    return streams.read_batches(spark, target)
 
 
 def stream_daily_collections(spark: SparkSession, raw_root: str) -> DataFrame:
