@@ -158,17 +158,40 @@ def silver_generic_refresh_run(spark: SparkSession, bronze_root: str, silver_roo
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
-def write_quarantine(tagged: DataFrame, quarantine_path: str, valid_path: str) -> dict:
-    """Write rows with a reason to the quarantine table and the rest to the valid table; log counts per reason.
-
-    The tagged rows are checkpointed once to the shared checkpoint folder, so the
-    two writes and the count do not recompute the rule joins and a lost executor
-    does not send the job back to the raw extracts.
+QUARANTINE_REASONS = (
+    "null_key",
+    "unknown_customer",
+    "bad_due_date",
+    "bad_payment_date",
+    "bad_amount",
+    "unknown_product",
+    "unknown_debt",
+)
+
+
+def write_quarantine(tagged: DataFrame, root: str) -> dict:
+    """Write tagged rows once, split into ``root/tabla=cuarentena`` (a reason) and ``root/tabla=valida``.
+
+    The split is a partitioned write, so the rule joins run once and the data is
+    written once; counts per reason are gathered by ``observe`` in the same pass
+    and logged.
     """
-    stable = tagged.checkpoint()
-    write_parquet(stable.filter(F.col("reason").isNotNull()), quarantine_path)
-    write_parquet(stable.filter(F.col("reason").isNull()), valid_path)
-    counts = {r["reason"]: r["n"] for r in stable.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for reason, n in sorted(counts.items(), key=lambda kv: str(kv[0])):
-        log.info("quarantine %s: %d rows", reason or "valid", n)
+    obs = Observation("quarantine_reasons")
+    metrics = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNull()).alias("valid")]
+    metrics += [F.count_if(F.col("reason") == r).alias(r) for r in QUARANTINE_REASONS]
+    split = F.when(F.col("reason").isNull(), "valida").otherwise("cuarentena").alias("tabla")
+    out = tagged.observe(obs, *metrics).select("*", split)
+    out.write.mode("overwrite").partitionBy("tabla").parquet(root)
+    counts = obs.get
+    for name in ("valid", *QUARANTINE_REASONS):
+        if counts.get(name):
+            log.info("quarantine %s: %d rows", name, counts[name])
     return counts
+
+
+def quarantine_path(root: str) -> str:
+    return f"{root.rstrip('/')}/tabla=cuarentena"
+
+
+def valid_path(root: str) -> str:
+    return f"{root.rstrip('/')}/tabla=valida"

@@ -435,11 +435,14 @@ def drop_duplicate_rows_job(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def _quarantine_job(spark: SparkSession, tagged: DataFrame, name: str) -> DataFrame:
-    lake = work_root(spark, f"quarantine_{name}")
-    medallion.write_quarantine(tagged, layer_path(lake, "quarantine", name), layer_path(lake, "silver", f"{name}_valid"))
-    return spark.read.parquet(layer_path(lake, "quarantine", name)).unionByName(
-        spark.read.parquet(layer_path(lake, "silver", f"{name}_valid"))
-    )
+    root = layer_path(work_root(spark, f"quarantine_{name}"), "quarantine", name)
+    counts = medallion.write_quarantine(tagged, root)
+    parts = []
+    if counts["rows"] - counts["valid"]:
+        parts.append(spark.read.parquet(medallion.quarantine_path(root)))
+    if counts["valid"]:
+        parts.append(spark.read.parquet(medallion.valid_path(root)))
+    return quality.union_all(parts) if parts else tagged.limit(0)
 
 
 def quarantine_invalid_debts(spark: SparkSession, raw_root: str) -> DataFrame:
