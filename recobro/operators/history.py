@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recobro.functions.dates import parse_date_multi
+from recobro.operators.quality import utc_date
 
 PAYMENT_TIEBREAK = ("monto_pago", "debt_id", "customer_id", "fecha_pago")
 
@@ -57,27 +58,49 @@ def scd2_versions(clientes_raw: DataFrame) -> DataFrame:
 
     Rows loaded at the same time are reduced to the greatest by phone, address,
     ID, name and sign-up text first; a version starts whenever any attribute
-    differs from the previous load (NULL equal to NULL).  The ordering window runs
-    per customer over one row per load, a handful of rows for any customer.
+    differs from the previous load (NULL equal to NULL), and ends where the next
+    version starts.
+
+    The comparisons with the previous load and the next version run per
+    (customer, load day); the few values that cross a day boundary come from
+    per-day summaries, so a customer with a very long history is spread over
+    many tasks.
     """
+    attrs = F.struct(*SCD2_ATTRIBUTES)
     snaps = (
         clientes_raw.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "fecha_carga")
         .agg(F.max(F.struct(*SCD2_TIEBREAK)).alias("_v"))
         .select("customer_id", "fecha_carga", *[F.col(f"_v.{c}").alias(c) for c in SCD2_ATTRIBUTES])
+        .withColumn("_day", utc_date("fecha_carga"))
+    )
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("fecha_carga")
+    by_day = Window.partitionBy("customer_id").orderBy("_day")
+
+    day_last = snaps.groupBy("customer_id", "_day").agg(F.max_by(attrs, F.col("fecha_carga")).alias("_last"))
+    day_prev = day_last.select("customer_id", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
+    compared = (
+        snaps.withColumn("_prev", F.lag(attrs).over(in_day))
+        .join(day_prev, ["customer_id", "_day"])
+        .withColumn("_prev", F.coalesce("_prev", "_prev_day"))
+    )
+    starts = compared.filter(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(attrs)).drop("_prev", "_prev_day")
+
+    day_first = starts.groupBy("customer_id", "_day").agg(F.min("fecha_carga").alias("_first"))
+    next_day_first = day_first.select("customer_id", "_day", F.lead("_first").over(by_day).alias("_next_day"))
+    ended = (
+        starts.withColumn("_next", F.lead("fecha_carga").over(in_day))
+        .join(next_day_first, ["customer_id", "_day"])
+        .withColumn("valid_to", F.coalesce("_next", "_next_day"))
     )
-    w = Window.partitionBy("customer_id").orderBy("fecha_carga")
-    prev = F.lag(F.struct(*SCD2_ATTRIBUTES)).over(w)
-    changed = prev.isNull() | ~prev.eqNullSafe(F.struct(*SCD2_ATTRIBUTES))
-    starts = snaps.withColumn("_start", changed).filter("_start")
-    return starts.select(
+    return ended.select(
         "customer_id",
         "dni",
         "nombre",
         "telefono",
         "direccion",
         F.col("fecha_carga").alias("valid_from"),
-        F.lead("fecha_carga").over(w).alias("valid_to"),
+        "valid_to",
         "fecha_registro",
     ).withColumn("is_current", F.col("valid_to").isNull())
 
