@@ -122,11 +122,11 @@ def gold_publish_bi_run(spark: SparkSession, lake_root: str, database: str) -> d
     """Register ``ext_<table>`` over each Gold folder if absent, then replace ``<table>_bi`` with a snapshot."""
     require_paths(spark, [layer_path(lake_root, "gold", t) for t in GOLD_TABLES])
     ensure_database(spark, database, layer_path(lake_root, "warehouse", f"{database}.db"))
-    counts = {}
     for t in GOLD_TABLES:
         register_external_table(spark, database, f"ext_{t}", layer_path(lake_root, "gold", t))
-        counts[f"{t}_bi"] = materialize_bi_table(spark, database, f"ext_{t}", f"{t}_bi")
-    return counts
+    return run_concurrently(
+        {f"{t}_bi": (lambda t=t: materialize_bi_table(spark, database, f"ext_{t}", f"{t}_bi")) for t in GOLD_TABLES}
+    )
 
 
 def medallion_full_refresh_run(spark: SparkSession, raw_root: str, lake_root: str, database: str) -> DataFrame:

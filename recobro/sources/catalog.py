@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger("recobro")
 
@@ -38,9 +39,14 @@ def register_external_table(spark: SparkSession, database: str, table: str, loca
 
 
 def materialize_bi_table(spark: SparkSession, database: str, source: str, target: str) -> int:
-    """Replace ``database.target`` with a full snapshot of ``database.source``; return its row count."""
-    src = spark.table(f"{_quote(database)}.{_quote(source)}")
+    """Replace ``database.target`` with a full snapshot of ``database.source``; return its row count.
+
+    The row count is observed while the snapshot is written, so publishing
+    costs one pass over the source.
+    """
+    obs = Observation(f"publish_{target}")
+    src = spark.table(f"{_quote(database)}.{_quote(source)}").observe(obs, F.count(F.lit(1)).alias("rows"))
     src.write.mode("overwrite").format("parquet").saveAsTable(f"{_quote(database)}.{_quote(target)}")
-    n = spark.table(f"{_quote(database)}.{_quote(target)}").count()
+    n = obs.get["rows"]
     log.info("published %s.%s: %d rows", database, target, n)
     return n

@@ -19,6 +19,7 @@ def test_missing_input_fails_naming_path(spark, tmp_path):
 
 
 def test_landing_skips_files_without_rows(spark, tmp_path):
+    # Made-up extract files for this test, one of each kind the landing must tell apart.
     folder = tmp_path / "raw"
     (folder / "sub").mkdir(parents=True)
     (folder / "a.csv").write_text("id,amount,flag,day\n00123,1.5,True,2024-03-04\n00456,NA,False,\n")
