@@ -170,3 +170,63 @@ def contact_payment_conversion(gestiones_distinct: DataFrame, pagos_distinct: Da
         F.count_if("_converted").alias("n_convertidas"),
         (F.count_if("_converted") / F.count(F.lit(1))).alias("tasa_conversion"),
     )
+
+
+_CONTACT_HIT = "struct<fecha_gestion:date,gestion_id:bigint,canal:string>"
+
+
+def promise_followup_gap(compliance: DataFrame, gestiones_distinct: DataFrame, window_days: int = PROMISE_WINDOW_DAYS) -> DataFrame:
+    """For each broken promise, the customer's first contact after the promise window and the gap in days.
+
+    The window ends ``window_days`` after the promise date; the follow-up is the
+    earliest dated contact from the next day on (ties: smallest gestion_id, then
+    channel), with ``dias_sin_gestion`` counted from the window's end; both NULL
+    when no later contact exists.
+
+    The forward lookup runs per (customer, month) with a window, and a promise
+    whose month holds no later contact takes the first contact of the customer's
+    next month that has one, from a per-month summary.  No promise is paired with
+    all of its customer's contacts.
+    """
+    broken = compliance.filter(F.col("cumplida") == F.lit(False)).select(
+        "promesa_id", "customer_id", "fecha_promesa", F.date_add("fecha_promesa", window_days + 1).alias("_from")
+    )
+    contacts = gestiones_distinct.filter(F.col("fecha_gestion").isNotNull()).select(
+        "customer_id", "fecha_gestion", "gestion_id", "canal"
+    )
+    hit = F.struct("fecha_gestion", "gestion_id", "canal")
+    events = broken.select(
+        "customer_id",
+        F.col("_from").alias("_date"),
+        F.lit(0).alias("_kind"),
+        "promesa_id",
+        "fecha_promesa",
+        F.lit(None).cast(_CONTACT_HIT).alias("_contact"),
+    ).unionByName(
+        contacts.select(
+            "customer_id",
+            F.col("fecha_gestion").alias("_date"),
+            F.lit(1).alias("_kind"),
+            F.lit(None).cast("bigint").alias("promesa_id"),
+            F.lit(None).cast("date").alias("fecha_promesa"),
+            hit.alias("_contact"),
+        )
+    ).withColumn("_month", F.trunc("_date", "month"))
+    ahead = (
+        Window.partitionBy("customer_id", "_month")
+        .orderBy("_date", "_kind", F.col("_contact.gestion_id"), F.col("_contact.canal").asc_nulls_first())
+        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    local = events.withColumn("_next", F.first("_contact", ignorenulls=True).over(ahead)).filter(F.col("_kind") == 0)
+    per_month = events.groupBy("customer_id", "_month").agg(F.min("_contact").alias("_first"))
+    later = Window.partitionBy("customer_id").orderBy("_month").rowsBetween(1, Window.unboundedFollowing)
+    next_month = per_month.select("customer_id", "_month", F.first("_first", ignorenulls=True).over(later).alias("_later"))
+    found = local.join(next_month, ["customer_id", "_month"]).withColumn("_hit", F.coalesce("_next", "_later"))
+    return found.select(
+        "promesa_id",
+        "customer_id",
+        "fecha_promesa",
+        F.col("_hit.fecha_gestion").alias("siguiente_gestion"),
+        F.col("_hit.canal").alias("canal"),
+        F.datediff(F.col("_hit.fecha_gestion"), F.date_add("fecha_promesa", window_days)).cast("int").alias("dias_sin_gestion"),
+    )

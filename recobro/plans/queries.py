@@ -308,6 +308,11 @@ def contact_payment_conversion(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
+def promise_followup_gap(spark: SparkSession, raw_root: str) -> DataFrame:
+    """For each broken promise, the first later contact and the days without one."""
+    return attribution.promise_followup_gap(promise_compliance(spark, raw_root), silver_distinct(spark, raw_root, "gestiones_cobranza"))
+
+
 # ---------------------------------------------------------------- customer views
 
 

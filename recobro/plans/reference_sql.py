@@ -548,3 +548,13 @@ c AS (SELECT g.rid, any_value(g.canal) AS canal, count(pd.fecha_pago) > 0 AS con
 SELECT canal, CAST(count(*) AS BIGINT) AS n_gestiones, CAST(count(*) FILTER (WHERE converted) AS BIGINT) AS n_convertidas,
   CAST(count(*) FILTER (WHERE converted) AS DOUBLE) / count(*) AS tasa_conversion
 FROM c GROUP BY canal"""
+
+
+PROMISE_FOLLOWUP_GAP_SQL = f"""WITH b AS (SELECT row_number() OVER () AS rid, promesa_id, customer_id, fecha_promesa FROM ({PROMISE_COMPLIANCE_SQL}) WHERE cumplida = false),
+g AS (SELECT customer_id, fecha_gestion, gestion_id, canal FROM {_distinct('gestiones_cobranza')} WHERE fecha_gestion IS NOT NULL),
+m AS (SELECT b.*, g.fecha_gestion, g.canal,
+             row_number() OVER (PARTITION BY b.rid ORDER BY g.fecha_gestion, g.gestion_id, g.canal NULLS FIRST) AS k
+      FROM b LEFT JOIN g ON g.customer_id = b.customer_id AND g.fecha_gestion >= b.fecha_promesa + 8)
+SELECT promesa_id, customer_id, fecha_promesa, fecha_gestion AS siguiente_gestion, canal,
+  CAST(date_diff('day', fecha_promesa + 7, fecha_gestion) AS INTEGER) AS dias_sin_gestion
+FROM m WHERE k = 1"""
