@@ -17,8 +17,8 @@ Design choices for large inputs:
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +59,27 @@ def run_concurrently(tasks: dict):
 
     Every task runs to its end and the first error, if any, is raised once they
     are all done, so no write is left half-way because a sibling failed.
+    ``InheritableThread`` carries the caller's Spark job properties into each
+    thread and releases its JVM thread when done.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
-    return {name: f.result() for name, f in futures.items()}
+    results: dict = {}
+    errors: dict = {}
+
+    def run(name, fn):
+        try:
+            results[name] = fn()
+        except BaseException as exc:  # re-raised below in task order
+            errors[name] = exc
+
+    threads = [InheritableThread(target=run, args=(name, fn)) for name, fn in tasks.items()]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    for name in tasks:
+        if name in errors:
+            raise errors[name]
+    return {name: results[name] for name in tasks}
 
 
 def silver_typed_refresh_run(spark: SparkSession, raw_root: str, lake_root: str) -> list[dict]:
