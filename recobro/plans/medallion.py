@@ -45,6 +45,7 @@ def _log_audit(table: str, before: dict, after: dict, audited: tuple[str, ...])
 def write_silver_table(spark: SparkSession, raw_root: str, lake_root: str, table: str) -> dict:
     """Clean one raw extract, write it to ``silver/<table>`` and return its audit."""
     spec = SILVER_SPECS[table]
+    require_paths(spark, [raw_path(raw_root, table)])
     raw = spark.read.parquet(raw_path(raw_root, table))
     silver, before, after = clean_audited(raw, spec)
     write_parquet(silver, layer_path(lake_root, "silver", table))
