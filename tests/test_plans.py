@@ -30,3 +30,21 @@ def test_no_python_or_cartesian_nodes(spark, data_dir, name):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     text = plan_text(q.contacts_by_customer(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<gestion_id:bigint,customer_id:bigint,canal:string,fecha_gestion:string>" in text
+
+
+def test_silver_scan_pushes_key_filters(spark, data_dir):
+    from recobro.plans.common import silver
+
+    text = plan_text(silver(spark, f"{data_dir}/sf0.001", "deuda"))
+    assert "PushedFilters: [IsNotNull(debt_id), IsNotNull(customer_id)]" in text
+
+
+def test_kpi_joins_are_sort_merge_without_broadcast(spark, data_dir):
+    from recobro.operators import kpis
+    from recobro.plans.common import silver
+
+    root = f"{data_dir}/sf0.001"
+    df = kpis.kpi_cliente(*[silver(spark, root, t) for t in ("clientes", "deuda", "pagos", "gestiones_cobranza")])
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert text.count("SortMergeJoin") == 3
+    assert "BroadcastExchange" not in text and "BroadcastHashJoin" not in text
