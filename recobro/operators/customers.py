@@ -38,11 +38,13 @@ def customer_360(
     Every input is first reduced to one row per customer id, so the joins are
     one-to-one and no customer's facts multiply another's.
     """
+    # Repeated customer rows carry the same measures, so any aggregate picks them;
+    # max keeps the choice deterministic.
     measures = kpis_dedup.groupBy("customer_id").agg(
-        F.first("total_deuda").alias("total_deuda"),
-        F.first("total_pagado").alias("total_pagado"),
-        F.first("deuda_pendiente").alias("deuda_pendiente"),
-        F.first("num_gestiones").alias("num_gestiones"),
+        F.max("total_deuda").alias("total_deuda"),
+        F.max("total_pagado").alias("total_pagado"),
+        F.max("deuda_pendiente").alias("deuda_pendiente"),
+        F.max("num_gestiones").alias("num_gestiones"),
     )
     promises = promesas_kpis.select("customer_id", "n_promesas", "tasa_cumplimiento")
     return (

@@ -95,5 +95,10 @@ def kpi_cliente_dedup(
 
 
 def one_row_per_customer(kpis: DataFrame) -> DataFrame:
-    """Reduce KPI rows to one per customer id (repeated customers give equal measures)."""
+    """Reduce KPI rows to one per customer id.
+
+    Repeated customer rows carry equal measures (they are aggregated by customer
+    id), so callers that use only the measures get the same result whichever row
+    is kept; the identity columns may come from any of the repeats.
+    """
     return kpis.dropDuplicates(["customer_id"])
