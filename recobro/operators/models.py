@@ -79,7 +79,7 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame
     """
     features = features.checkpoint().cache()
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="features").transform(features)
-    model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0, initSteps=1, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=200, tol=1e-4, initSteps=1, featuresCol="features").fit(vec)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     for step in range(MAX_LLOYD_STEPS):
         means = _cluster_means(features, centres)
