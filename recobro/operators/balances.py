@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from recobro.functions.numeric import MONEY_DECIMAL, money_sum
 from recobro.operators.sequencing import running_sum_by_key
 
+# Collection aging buckets by days past due, with the largest day count of each
+# bucket but the last.
 AGING_BUCKETS = ("current", "1-30", "31-60", "61-90", "91-180", "181-360", ">360")
+AGING_LIMITS = (0, 30, 60, 90, 180, 360)
 
 
 def debt_balance_by_debt(deuda_distinct: DataFrame, pagos_distinct: DataFrame) -> DataFrame:
@@ -47,15 +50,10 @@ BALANCE_COLUMNS = ["debt_id", "customer_id", "monto_deuda", "total_pagado", "sal
 
 
 def aging_bucket(days):
-    return (
-        F.when(days <= 0, "current")
-        .when(days <= 30, "1-30")
-        .when(days <= 60, "31-60")
-        .when(days <= 90, "61-90")
-        .when(days <= 180, "91-180")
-        .when(days <= 360, "181-360")
-        .otherwise(">360")
-    )
+    bucket = F.lit(AGING_BUCKETS[-1])
+    for limit, label in reversed(list(zip(AGING_LIMITS, AGING_BUCKETS))):
+        bucket = F.when(days <= limit, label).otherwise(bucket)
+    return bucket
 
 
 def debt_aging_buckets(balances: DataFrame, as_of: str = "2025-12-31") -> DataFrame:

@@ -66,13 +66,13 @@ def clean_audited(raw: DataFrame, spec: SilverSpec | str) -> tuple[DataFrame, Ob
     spec = _spec(spec)
     before, after = Observation(f"{spec.name}_before"), Observation(f"{spec.name}_after")
 
-    def metrics(prefix: str):
+    def metrics():
         exprs = [F.count(F.lit(1)).alias("rows")]
         exprs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in spec.audited]
         return exprs
 
-    observed_raw = raw.observe(before, *metrics("raw"))
-    silver = observed_raw.select(*cleaned_columns(spec)).filter(keys_present(spec)).observe(after, *metrics("silver"))
+    observed_raw = raw.observe(before, *metrics())
+    silver = observed_raw.select(*cleaned_columns(spec)).filter(keys_present(spec)).observe(after, *metrics())
     return silver, before, after
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from recobro.operators.kpis import kpi_cliente, kpi_deuda_categoria
+from recobro.operators.kpis import KPI_CLIENTE_COLUMNS, kpi_cliente, kpi_deuda_categoria
 from recobro.operators.silver import clean
 from recobro.sources.csv import read_csv_typed
 from recobro.specs import RAW_SCHEMAS
@@ -86,7 +86,9 @@ def test_silver_counts(silver_tables):
 
 def test_kpi_cliente_golden(silver_tables):
     s = silver_tables
-    rows = kpi_cliente(s["clientes"], s["deuda"], s["pagos"], s["gestiones_cobranza"]).collect()
+    df = kpi_cliente(s["clientes"], s["deuda"], s["pagos"], s["gestiones_cobranza"])
+    assert df.columns == KPI_CLIENTE_COLUMNS
+    rows = df.collect()
     assert {r.customer_id: tuple(r)[1:] for r in rows} == KPI_CLIENTE
     assert len(rows) == 5
 
