@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recobro.functions.dates import parse_date_multi
 from recobro.operators.quality import utc_date
+from recobro.sources import versioned
 
 PAYMENT_TIEBREAK = ("monto_pago", "debt_id", "customer_id", "fecha_pago")
 
@@ -129,3 +130,32 @@ def scd2_merge(history: DataFrame, batch_raw: DataFrame) -> DataFrame:
     )
     incoming = batch_raw.select("customer_id", "dni", "nombre", "telefono", "direccion", "fecha_registro", "fecha_carga")
     return scd2_versions(stored.unionByName(incoming))
+
+
+def upsert_payments(spark, batch_raw: DataFrame, table_root: str) -> DataFrame:
+    """Upsert a batch of raw payment rows into the stored current-state table at ``table_root``.
+
+    Matched payment ids take the newer delivery, new ids are inserted, and
+    re-applying a batch leaves the table as it was.  Returns the new version.
+    """
+    from recobro.sources import versioned
+
+    current = versioned.read_current(spark, table_root)
+    base = current if current is not None else batch_raw.limit(0)
+    number = versioned.write_next(merge_latest(base, batch_raw), table_root)
+    return spark.read.parquet(f"{table_root.rstrip('/')}/version={number}")
+
+
+def merge_customer_history(spark, batch_raw: DataFrame, table_root: str) -> DataFrame:
+    """Merge a batch of raw customer rows into the stored type-2 history at ``table_root``.
+
+    Current versions of changed customers are closed and new versions inserted.
+    Returns the new version of the history.
+    """
+    from recobro.sources import versioned
+
+    current = versioned.read_current(spark, table_root)
+    batch = batch_raw.filter(F.col("customer_id").isNotNull()).dropDuplicates()
+    merged = scd2_versions(batch) if current is None else scd2_merge(current, batch)
+    number = versioned.write_next(merged, table_root)
+    return spark.read.parquet(f"{table_root.rstrip('/')}/version={number}")

@@ -16,7 +16,7 @@ from recobro.operators import aggregates, approx, attribution, balances, compone
 from recobro.operators.silver import drop_duplicate_rows
 from recobro.plans import medallion
 from recobro.plans.common import raw, silver, silver_distinct
-from recobro.sources.storage import layer_path, work_root, write_parquet
+from recobro.sources.storage import layer_path, work_root
 from recobro.specs import EVENT_DATE, SILVER_SPECS, TABLE_KEY
 from recobro.streaming import streams
 
@@ -339,20 +339,15 @@ def customer_activity_timeline(spark: SparkSession, raw_root: str) -> DataFrame:
 def customer_scd2_history(spark: SparkSession, raw_root: str) -> DataFrame:
     """Type-2 history of customer contact data, stored by merging the extract into an empty history."""
     lake = work_root(spark, "customer_scd2_history")
-    path = layer_path(lake, "silver", "clientes_historia")
-    batch = drop_duplicate_rows(raw(spark, raw_root, "clientes"))
-    write_parquet(history.scd2_versions(batch), path)
-    return spark.read.parquet(path).select(*history.SCD2_COLUMNS)
+    stored = history.merge_customer_history(spark, raw(spark, raw_root, "clientes"), layer_path(lake, "silver", "clientes_historia"))
+    return stored.select(*history.SCD2_COLUMNS)
 
 
 def extract_upsert_merge(spark: SparkSession, raw_root: str) -> DataFrame:
     """Current-state Silver payments keyed by payment_id, latest load wins, stored by upsert."""
     lake = work_root(spark, "extract_upsert_merge")
-    path = layer_path(lake, "silver", "pagos_actual")
-    pagos = raw(spark, raw_root, "pagos")
-    empty = pagos.limit(0)
-    write_parquet(history.merge_latest(empty, pagos), path)
-    return history.current_payments(spark.read.parquet(path))
+    stored = history.upsert_payments(spark, raw(spark, raw_root, "pagos"), layer_path(lake, "silver", "pagos_actual"))
+    return history.current_payments(stored)
 
 
 # ---------------------------------------------------------------- quality audits

@@ -220,3 +220,29 @@ def test_category_totals_sum_to_debt_total_with_unique_products(spark, root):
     total = deuda.agg(money_sum("monto_deuda")).first()[0]
     assert abs(by_category.agg(F.sum("total_deuda_categoria")).first()[0] - total) < 1e-6 * max(1.0, abs(total))
     assert by_category.agg(F.sum("num_deudas_categoria")).first()[0] >= deuda.select("debt_id").distinct().count()
+
+
+def test_stored_merges_batch_by_batch_equal_one_shot(spark, root, tmp_path):
+    pagos, clientes = raw(spark, root, "pagos"), raw(spark, root, "clientes")
+    cuts = [None, "2021-01-01", "2023-06-01", None]
+
+    def batches(df):
+        for lo, hi in zip(cuts, cuts[1:]):
+            b = df
+            if lo:
+                b = b.filter(F.col("fecha_carga") >= F.lit(lo).cast("timestamp"))
+            if hi:
+                b = b.filter(F.col("fecha_carga") < F.lit(hi).cast("timestamp"))
+            yield b
+
+    for b in batches(pagos):
+        stored = history.upsert_payments(spark, b, str(tmp_path / "pagos"))
+    again = history.upsert_payments(spark, pagos.filter(F.col("fecha_carga") >= F.lit(cuts[2]).cast("timestamp")), str(tmp_path / "pagos"))
+    one_shot = history.merge_latest(pagos.limit(0), pagos)
+    assert normalized(stored.collect()) == normalized(one_shot.collect()) == normalized(again.collect())
+
+    for b in batches(clientes):
+        hist = history.merge_customer_history(spark, b, str(tmp_path / "clientes"))
+    full = history.scd2_versions(clientes.dropDuplicates())
+    cols = history.SCD2_COLUMNS
+    assert normalized(hist.select(*cols).collect()) == normalized(full.select(*cols).collect())
