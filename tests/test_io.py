@@ -49,3 +49,18 @@ def test_rerun_replaces_and_bi_snapshot_is_isolated(spark, data_dir, tmp_path):
     assert spark.table("test_bi.kpi_cliente_bi").count() == n
     medallion.gold_publish_bi_run(spark, lake, "test_bi")
     assert spark.table("test_bi.kpi_cliente_bi").count() == 3
+
+
+def test_versioned_table_skips_incomplete_versions(spark, tmp_path):
+    from recobro.sources import versioned
+
+    root = str(tmp_path / "t")
+    assert versioned.read_current(spark, root) is None
+    assert versioned.write_next(spark.range(3), root) == 1
+    # An interrupted write: a version folder without Spark's success marker.
+    (tmp_path / "t" / "version=2").mkdir()
+    (tmp_path / "t" / "version=2" / "part-0.parquet").write_bytes(b"partial")
+    assert versioned.read_current(spark, root).count() == 3
+    assert versioned.write_next(spark.range(5), root) == 3
+    assert versioned.read_current(spark, root).count() == 5
+    assert (tmp_path / "t" / "version=2" / "part-0.parquet").read_bytes() == b"partial"
