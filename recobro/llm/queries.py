@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recobro.llm import html_text, language_id, licenses, mixing, quality, warc
+from recobro.llm import html_text, language_id, licenses, mixing, ngram_join, quality, warc
 from recobro.sources.storage import read_raw, work_root
 
 QUALITY_THRESHOLD = 0.7
@@ -39,6 +39,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word sequences."""
+    return ngram_join.near_duplicates(read_raw(spark, root, "documents"), words=3, percent=90)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     docs = read_raw(spark, root, "documents").select("doc_id", "text", "source")
