@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recobro.llm import html_text, language_id, licenses, mixing, ngram_join, quality, warc
+from recobro.llm import html_text, language_id, licenses, mixing, ngram_join, quality, repeats, warc
 from recobro.sources.storage import read_raw, work_root
 
 QUALITY_THRESHOLD = 0.7
@@ -39,6 +39,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    cut = repeats.remove_repeats(read_raw(spark, root, "documents"), min_bytes=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word sequences."""
     return ngram_join.near_duplicates(read_raw(spark, root, "documents"), words=3, percent=90)
