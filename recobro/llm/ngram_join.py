@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recobro.llm import blocks
+from recobro.llm.cells import in_cells
 from recobro.llm.text_arrays import LOWER, mix, shingle_hashes, span_hashes, word_spans
 from recobro.operators.components import connected_components, linked_components
 from recobro.sources.storage import work_root
@@ -122,16 +123,6 @@ def _verified_links(sets: DataFrame, percent: int) -> DataFrame:
         .join(clusters, "group")
         .select("cluster", "id", "grams")
     )
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
-    parts = F.ceil(F.col("size") / CELL_SETS).cast("int")
-    cells = (
-        members.join(sizes, "cluster")
-        .withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("low", F.least("part", "other"))
-        .withColumn("high", F.greatest("part", "other"))
-    )
-
     def verify(cell: pd.DataFrame) -> pd.DataFrame:
         ids = cell["id"].to_numpy()
         linked = similar_pairs([np.frombuffer(x, np.uint64) for x in cell["grams"]], percent)
@@ -139,8 +130,8 @@ def _verified_links(sets: DataFrame, percent: int) -> DataFrame:
         joined = first != np.arange(len(first))
         return pd.DataFrame({"a": ids[joined], "b": ids[first[joined]]})
 
-    return cells.select("cluster", "low", "high", "id", "grams").groupBy("cluster", "low", "high").applyInPandas(
-        verify, "a long, b long"
+    return (
+        in_cells(members, ["cluster"], "id", CELL_SETS).groupBy("cluster", "low", "high").applyInPandas(verify, "a long, b long")
     )
 
 
