@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recobro.llm import html_text, language_id, licenses, mixing, ngram_join, quality, repeats, vector_dedup, warc
+from recobro.llm import decontamination, html_text, language_id, licenses, mixing, ngram_join, quality, repeats, vector_dedup, warc
 from recobro.sources.storage import read_raw, work_root
 
 QUALITY_THRESHOLD = 0.7
@@ -45,6 +45,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that documents contain, word for word or nearly so."""
+    return decontamination.find_items(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"))
+
+
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links between vectors of the same label with a cosine of at least 0.93."""
     return vector_dedup.near_duplicates(read_raw(spark, root, "embeddings"), cosine=0.93)
