@@ -62,9 +62,9 @@ def pack(rows: DataFrame, text: str, folder: str) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
-def unpack(block: bytes) -> pd.DataFrame:
+def unpack(block: bytes) -> pa.Table:
     with pa.ipc.open_stream(block) as stream:
-        return stream.read_pandas()
+        return stream.read_all()
 
 
 def _range_starts(values: np.ndarray, n: int) -> list[int]:
@@ -74,7 +74,7 @@ def _range_starts(values: np.ndarray, n: int) -> list[int]:
 
 
 def with_document_counts(
-    blocks: DataFrame, values_of: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]]
+    blocks: DataFrame, values_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
     """``blocks`` with ``counts``: for each distinct value of the block, how many documents have it.
 

@@ -13,12 +13,12 @@ occurs, as every passage within the allowed distance keeps one unchanged.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recobro.llm.repeats import ranges
@@ -133,50 +133,53 @@ class ItemIndex:
         return hit
 
 
-def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
-    """``doc_id``, ``item_id``, ``edits`` and ``n_words`` for each item that a document contains.
+def contained_items(text: Column, items: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> Column:
+    """Array of (``item_id``, ``edits``, ``n_words``), one for each of ``items`` that a text contains.
 
-    ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.  An item is
-    contained if at most ``1 - similarity`` of its words must be edited to find it in the
-    text; case and punctuation do not matter.  ``edits`` is the smallest number.  NULL,
-    empty and word-free texts contain nothing and are contained in nothing.  Repeated
-    documents or items are reported for each row.
+    An item (``item_id``, ``text``) is contained if at most ``1 - similarity`` of its words must
+    be edited to find it in the text; case and punctuation do not matter.  ``edits`` is the
+    smallest number.  NULL, empty and word-free texts contain nothing and are contained in
+    nothing.  Repeated items are reported for each row.
     """
-    spark = docs.sparkSession
     rows = [(r["item_id"], r["text"]) for r in items.select("item_id", "text").toLocalIterator() if len(text_words(r["text"]))]
-    result = None
-    for k in range(0, max(1, len(rows)), ITEMS_PER_PASS):
-        group = rows[k : k + ITEMS_PER_PASS]
-        found = _find(docs, spark.sparkContext.broadcast(_build(group, similarity, recall)))
-        result = found if result is None else result.unionByName(found)
-    return result
-
-
-def _build(rows: list[tuple], similarity: float, recall: float) -> ItemIndex | None:
-    return ItemIndex.build(*zip(*rows), similarity, recall) if rows else None
-
-
-def _find(docs: DataFrame, shared) -> DataFrame:
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index: ItemIndex | None = shared.value
-        for batch in batches if index else ():
-            held, n_words = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = text_words(text)
-                item, start = index.windows(words)
-                if len(item):
-                    held.append((doc_id, words, item, start))
-                    n_words += len(words) + len(item)
-                if n_words >= WORDS_PER_STEP:
-                    yield _matches(index, held)
-                    held, n_words = [], 0
-            yield _matches(index, held)
-
-    return docs.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, edits int, n_words int")
-
-
-def _matches(index: ItemIndex, docs: list[tuple]) -> pd.DataFrame:
-    """Items found in (``doc_id``, words, item and start of each window), with the fewest edits of each."""
+    groups = [rows[k : k + ITEMS_PER_PASS] for k in range(0, len(rows), ITEMS_PER_PASS)]
+    found = [_search(text, items.sparkSession.sparkContext.broadcast(ItemIndex.build(*zip(*x), similarity, recall))) for x in groups]
+    none = F.array().cast("array<struct<item_id:bigint,edits:int,n_words:int>>")
+    return F.concat(none, *[F.arrays_zip(*[x[c].alias(c) for c in ("item_id", "edits", "n_words")]) for x in found])
+
+
+def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+    """``doc_id``, ``item_id``, ``edits`` and ``n_words`` for each item that a row of ``docs`` contains."""
+    found = contained_items(F.col("text"), items, similarity, recall)
+    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+
+
+def _search(text: Column, shared: Broadcast) -> Column:
+    @F.pandas_udf("item_id array<long>, edits array<int>, n_words array<int>")
+    def search(texts: pd.Series) -> pd.DataFrame:
+        index: ItemIndex = shared.value
+        found: list[tuple] = []
+        held, n_words = [], 0
+        for row, one in enumerate(texts):
+            words = text_words(one)
+            item, start = index.windows(words)
+            if len(item):
+                held.append((row, words, item, start))
+                n_words += len(words) + len(item)
+            if n_words >= WORDS_PER_STEP:
+                found += _matches(index, held)
+                held, n_words = [], 0
+        lists = [([], [], []) for _ in range(len(texts))]
+        for row, *match in found + _matches(index, held):
+            for values, value in zip(lists[row], match):
+                values.append(value)
+        return pd.DataFrame(lists, columns=["item_id", "edits", "n_words"])
+
+    return search(text)
+
+
+def _matches(index: ItemIndex, docs: list[tuple]) -> list[tuple]:
+    """Row, item, edits and length of each item in ``docs`` (row, words, item and start of each window)."""
     gap = np.zeros(int(index.lengths.max()), np.uint64)
     found = []
     if docs:
@@ -185,7 +188,7 @@ def _matches(index: ItemIndex, docs: list[tuple]) -> pd.DataFrame:
         item = np.concatenate([x[2] for x in docs])
         begin = np.concatenate([end - len(own) + start for end, (_, own, _, start) in zip(ends, docs)])
         hit = np.split(index.collide(words, item, begin), np.cumsum([len(x[2]) for x in docs])[:-1])
-        for (doc_id, own, items, starts), near in zip(docs, hit):
+        for (row, own, items, starts), near in zip(docs, hit):
             best: dict[int, int] = {}
             for i, start in zip(items[near].tolist(), starts[near].tolist()):
                 if best.get(i) == 0:
@@ -195,5 +198,5 @@ def _matches(index: ItemIndex, docs: list[tuple]) -> pd.DataFrame:
                 edits = edit_distance(wanted, own[max(0, start - most) : start + len(wanted) + most])
                 if edits <= most:
                     best[i] = min(edits, best.get(i, edits))
-            found += [(doc_id, index.ids[i], edits, int(index.lengths[i])) for i, edits in best.items()]
-    return pd.DataFrame(found, columns=["doc_id", "item_id", "edits", "n_words"]).astype({"doc_id": "Int64", "item_id": "Int64"})
+            found += [(row, index.ids[i], edits, int(index.lengths[i])) for i, edits in best.items()]
+    return found

@@ -62,8 +62,8 @@ def fit(docs: DataFrame, docs_per_language: int = 2000, smoothing: float = 0.5)
     """Learn trigram likelihoods from rows with ``text`` and a non-null ``lang``.
 
     At most about ``docs_per_language`` documents of each language are read, chosen by a
-    hash of their text; all of them where a language has fewer.  Raises ``ValueError``
-    if there is no labelled text with a letter.
+    hash of their text; all of them where a language has fewer.  Without labelled text
+    the model knows no language and every prediction is ``und``.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = labelled.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count("*")).alias("share"))
@@ -83,8 +83,6 @@ def fit(docs: DataFrame, docs_per_language: int = 2000, smoothing: float = 0.5)
     rows = (
         sample.mapInPandas(count, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     ).toPandas()
-    if rows.empty:
-        raise ValueError("no labelled text to learn languages from")
     languages = sorted(rows["lang"].unique())
     table = np.full((N_GRAM_SLOTS, len(languages)), smoothing)
     table[rows["slot"], [languages.index(x) for x in rows["lang"]]] += rows["n"]
@@ -107,7 +105,7 @@ def mixture(text: str, model: LanguageModel, penalty: float = 3.0) -> dict[str,
     language.  Ties go to the language that sorts first.
     """
     slots, starts = trigram_slots(text)
-    if not len(slots):
+    if not len(slots) or not model.languages:
         return {}
     words = np.add.reduceat(model.log_likelihood[slots], starts, axis=0).astype(np.float64)
     peak = words.max(axis=1, keepdims=True)

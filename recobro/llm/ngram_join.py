@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,19 +80,19 @@ def _document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     packed = blocks.pack(docs.select("doc_id", "text"), "text", work_root(docs.sparkSession, "ngram-blocks"))
 
-    def block_values(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        sets = [shingle_set(x, words) for x in rows["text"]]
+    def block_values(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sets = [shingle_set(x, words) for x in rows["text"].to_pylist()]
         return np.unique(np.concatenate(sets), return_counts=True)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for packed_rows, counts in zip(batch["rows"], batch["counts"]):
                 rows = blocks.unpack(packed_rows)
-                sets = [shingle_set(x, words) for x in rows["text"]]
+                sets = [shingle_set(x, words) for x in rows["text"].to_pylist()]
                 counts = np.frombuffer(b"".join(counts if counts is not None else []), np.uint8)
                 found = counts[np.unique(np.concatenate(sets), return_inverse=True)[1]]
                 end, seen, out = 0, set(), []
-                for doc_id, own in zip(rows["doc_id"], sets):
+                for doc_id, own in zip(rows["doc_id"].to_pylist(), sets):
                     n, end = len(own), end + len(own)
                     id_ = int(mix(mix(own).sum(keepdims=True) + np.uint64(n))[0].view(np.int64)) if n else None
                     prefix = whole_prefix = None

@@ -120,23 +120,21 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, penalty: flo
 
     About ``max_rows`` labelled documents are used at most, chosen by a hash of their id.
     NULL labels are ignored.  With one class only, the ensemble has no rules and its
-    score is near that class.  Raises ``ValueError`` without any labelled document.
+    score is near that class.  Without any labelled document, every score is near 1.
     """
     labels = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     share = max_rows / max(1, labels.count())
     chosen = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) < share * 1_000_003
     measured = docs.where(chosen).select("doc_id", text_statistics(F.col("text")).alias("s"))
     rows = measured.join(labels.where(chosen), "doc_id").select("s.*", F.col("label").cast("double").alias("label"))
-    rows = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(rows).checkpoint()
-    found = rows.agg(F.count("*"), F.mean("label")).first()
-    if not found[0]:
-        raise ValueError("no labelled document to learn from")
-    if found[1] in (0.0, 1.0):
-        return RuleEnsemble((), 6.0 if found[1] else -6.0)
+    rows = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(rows).checkpoint().coalesce(4)
+    share_good = rows.agg(F.mean("label")).first()[0]
+    if share_good in (None, 0.0, 1.0):
+        return RuleEnsemble((), -6.0 if share_good == 0 else 6.0)
     forest = RandomForestClassifier(numTrees=20, maxDepth=3, subsamplingRate=0.7, seed=seed, minInstancesPerNode=5)
     rules = tree_rules(forest.fit(rows).toDebugString)
     if not rules:
-        return RuleEnsemble((), float(np.log(found[1] / (1 - found[1]))))
+        return RuleEnsemble((), float(np.log(share_good / (1 - share_good))))
     held = rows.select("label", F.struct(*STATISTICS).alias("s")).select(
         "label", *[r.holds("s").cast("double").alias(f"r{k}") for k, r in enumerate(rules)]
     )

@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recobro.llm import blocks
 from recobro.llm.text_arrays import mix, span_hashes, window_hashes, windows_min
@@ -31,6 +32,7 @@ ANCHOR_BYTES = 12
 POSITION_BITS = 31
 #: Long texts are searched for anchors in pieces of this size.
 PIECE_BYTES = 1 << 20
+RESULT = ("kept", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -123,10 +125,11 @@ def maximal_repeats(
 class _Block:
     """The fragments of a block's documents that may repeat, equal ones counted once."""
 
-    def __init__(self, rows: pd.DataFrame, counts: list[bytes] | None, min_bytes: int, n_parts: int) -> None:
-        self.texts = [np.frombuffer((x or "").encode("utf-8", "replace"), np.uint8) for x in rows["text"]]
-        self.ids = rows["doc_id"].tolist()
-        known = [k for k, x in enumerate(rows["doc_id"].notna()) if x]
+    def __init__(self, rows: pa.Table, counts: list[bytes] | None, min_bytes: int, n_parts: int) -> None:
+        self.texts = [np.frombuffer((x or "").encode("utf-8", "replace"), np.uint8) for x in rows["text"].to_pylist()]
+        ids = rows["doc_id"].to_pylist()
+        self.ids = np.array([0 if x is None else x for x in ids], np.int64)
+        known = [k for k, x in enumerate(ids) if x is not None]
         found = [(k, *fragments(self.texts[k], min_bytes)) for k in known]
         anchors = np.concatenate([x[3] for x in found] or [np.zeros(0, np.uint64)])
         self.doc = np.repeat(np.array([x[0] for x in found], np.int64), [len(x[3]) for x in found])
@@ -165,7 +168,7 @@ class _Block:
 
 def _send(block: int, found: _Block) -> pd.DataFrame:
     """A row for each part that has fragments of this block."""
-    ids = np.array([0 if pd.isna(x) else x for x in found.ids], np.int64)[found.doc]
+    ids = found.ids[found.doc]
     lowest = np.full(len(found.sample), np.iinfo(np.int64).max)
     np.minimum.at(lowest, found.kind, ids)
     highest = np.full(len(found.sample), np.iinfo(np.int64).min)
@@ -230,22 +233,24 @@ def covered(found: _Block, tables: list[np.ndarray]) -> tuple[np.ndarray, np.nda
     times = np.diff(begin)[found.kind]
     occurrence = np.repeat(np.arange(len(found.kind)), times)
     repeat = order[ranges(begin[found.kind], times)]
-    ids = np.array([0 if pd.isna(x) else x for x in found.ids], np.int64)
-    later = earliest[repeat] < ids[found.doc[occurrence]]
+    later = earliest[repeat] < found.ids[found.doc[occurrence]]
     occurrence, repeat = occurrence[later], repeat[later]
     start = found.start[occurrence] + offset[repeat]
     return found.doc[occurrence], start, start + length[repeat]
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """``doc_id``, ``kept``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of every row.
+    """Every row of ``docs`` with ``kept``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
     Texts are read as UTF-8 bytes, NULL as empty.  A byte is removed if a string of
     ``min_bytes`` bytes covers it that also occurs in a document with a smaller ``doc_id``.
-    ``n_spans`` counts the maximal removed stretches; ``kept`` has the other bytes.
+    ``n_spans`` counts the maximal removed stretches and ``kept_sha256`` is the digest of the
+    other bytes; ``kept`` is their text, without characters that were cut in half.
     Rows with the same ``doc_id`` do not affect each other, and a NULL ``doc_id`` keeps all.
+    Input columns with the name of a result column are replaced.
     """
-    packed = blocks.pack(docs.select("doc_id", "text"), "text", work_root(docs.sparkSession, "repeat-blocks"))
+    kept_columns = [c for c in docs.columns if c not in RESULT]
+    packed = blocks.pack(docs.select(*[f"`{c}`" for c in kept_columns]), "text", work_root(docs.sparkSession, "repeat-blocks"))
     n_parts = max(1, packed.count())
     counted = blocks.with_document_counts(packed, lambda rows: _Block(rows, None, min_bytes, 1).anchor_counts()).checkpoint()
 
@@ -264,34 +269,34 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         .agg(F.collect_list("repeats").alias("repeats"), F.collect_list("size").alias("sizes"))
     )
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, counts, tables, sizes in batch[["rows", "counts", "repeats", "sizes"]].itertuples(index=False):
-                found = _Block(blocks.unpack(rows), counts if counts is not None else [], min_bytes, n_parts)
-                tables = [] if tables is None else zip(tables, sizes)
-                tables = [np.frombuffer(pa.decompress(x, int(n), "zstd"), np.int64).reshape(4, -1) for x, n in tables]
-                doc, start, end = covered(found, tables)
+            for k in range(len(batch)):
+                packed_rows, counts, tables, sizes = (batch[c][k].as_py() for c in ("rows", "counts", "repeats", "sizes"))
+                rows = blocks.unpack(packed_rows)
+                found = _Block(rows, counts or [], min_bytes, n_parts)
+                tables = [pa.decompress(x, n, "zstd") for x, n in zip(tables or [], sizes or [])]
+                doc, start, end = covered(found, [np.frombuffer(x, np.int64).reshape(4, -1) for x in tables])
                 order = np.argsort(doc, kind="stable")
                 bounds = np.searchsorted(doc[order], np.arange(len(found.texts) + 1))
-                yield pd.DataFrame(
-                    [
-                        (doc_id, *_cut(text, start[own], end[own]))
-                        for k, (doc_id, text) in enumerate(zip(found.ids, found.texts))
-                        for own in [order[bounds[k] : bounds[k + 1]]]
-                    ],
-                    columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
-                ).astype({"doc_id": "Int64"})
-
-    return counted.join(repeats, "block", "left").mapInPandas(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    )
+                owned = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+                results = zip(*[_cut(text, start[own], end[own]) for text, own in zip(found.texts, owned)])
+                for name, values in zip(RESULT, results):
+                    rows = rows.append_column(name, pa.array(values))
+                yield from rows.combine_chunks().to_batches(max_chunksize=1000)
+
+    schema = StructType([docs.schema[c] for c in kept_columns])
+    for name in RESULT:
+        schema = schema.add(name, "string" if name.startswith("kept") else "long")
+    return counted.join(repeats, "block", "left").select("rows", "counts", "repeats", "sizes").mapInArrow(cut, schema)
 
 
-def _cut(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[bytes, int, int, int, str]:
+def _cut(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[str, int, int, int, str]:
+    """The values of ``RESULT`` for a text without the given stretches."""
     depth = np.zeros(len(text) + 1, np.int64)
     np.add.at(depth, start, 1)
     np.add.at(depth, end, -1)
     removed = np.cumsum(depth[:-1]) > 0
     kept = text[~removed].tobytes()
     n_spans = int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))
-    return kept, len(text), int(removed.sum()), n_spans, hashlib.sha256(kept).hexdigest()
+    return kept.decode("utf-8", "ignore"), len(text), int(removed.sum()), n_spans, hashlib.sha256(kept).hexdigest()
