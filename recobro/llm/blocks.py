@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: A block is closed when its texts reach this size; one longer document makes a block of its own.
-BLOCK_BYTES = 8 << 20
-#: Hash ranges per block: a range gathers about as many values as three blocks hold.
-RANGES_PER_BLOCK = 1 / 3
+BLOCK_BYTES = 2 << 20
+#: Hash ranges per block: a range gathers about as many values as eight blocks hold.
+RANGES_PER_BLOCK = 1 / 8
 
 
 def pack(rows: DataFrame, text: str, folder: str) -> DataFrame:

@@ -60,7 +60,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether its text is left out
         self.parents: dict[int, int] = {0: 0}
         self.tags: dict[int, str] = {0: ""}
-        self.lines: list[tuple[str, int, int, bool]] = []  # text, element, tags, whether it is left out
+        self.lines: list[tuple[str, int, int]] = []  # text, element, tags
         self.parts: list[str] = []
         self.n_tags = 0
 
@@ -71,7 +71,7 @@ class _Lines(HTMLParser):
         text = WHITE_SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts = []
         if text:
-            self.lines.append((text, self._where()[0], self.n_tags, self._where()[1]))
+            self.lines.append((text, self._where()[0], self.n_tags))
             self.n_tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -120,7 +120,10 @@ class _Lines(HTMLParser):
             del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
-        self.parts.append(data)
+        if not self._where()[1]:
+            self.parts.append(data)
+        elif not data.isspace():
+            self.n_tags = 0
 
 
 def _content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -144,7 +147,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    shown = [x for x in page.lines if not x[3]]
+    shown = page.lines
     if not shown:
         return ""
     content = _content_lines(np.array([len(x[0]) for x in shown]), np.array([x[2] for x in shown]))

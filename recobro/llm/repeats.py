@@ -27,11 +27,13 @@ from recobro.llm import blocks
 from recobro.llm.text_arrays import mix, span_hashes, window_hashes, windows_min
 from recobro.sources.storage import work_root
 
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 20
 #: Low bits of an anchor's sort key hold its position, so the leftmost of equal anchors wins.
 POSITION_BITS = 31
 #: Long texts are searched for anchors in pieces of this size.
 PIECE_BYTES = 1 << 20
+#: Fragments are compared in slices of about this size; equal anchors fall into the same slice.
+SLICE_BYTES = 1 << 19
 RESULT = ("kept", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
@@ -156,6 +158,7 @@ class _Block:
         self.kind[order] = np.cumsum(new) - 1
         self.sample = order[new]  # an occurrence of each distinct fragment
         self.part = part[self.sample].astype(np.int64)
+        self.slot = anchors[self.sample].astype(np.uint8)
 
     def anchor_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct anchors, and how many documents have each."""
@@ -179,8 +182,8 @@ def _send(block: int, found: _Block) -> pd.DataFrame:
     for a, b in zip(bounds[:-1], bounds[1:]):
         text = b"".join(found.texts[found.doc[k]][found.start[k] : found.end[k]].tobytes() for k in found.sample[a:b])
         packed = pa.compress(text, "zstd", asbytes=True)
-        rows.append((int(found.part[a]), block, int(a), lengths[a:b].tobytes(), lowest[a:b].tobytes(), highest[a:b].tobytes(), packed))
-    return pd.DataFrame(rows, columns=["part", "block", "first_kind", "lengths", "lowest", "highest", "text"])
+        rows.append((int(found.part[a]), block, int(a), lengths[a:b].tobytes(), lowest[a:b].tobytes(), highest[a:b].tobytes(), found.slot[a:b].tobytes(), packed))
+    return pd.DataFrame(rows, columns=["part", "block", "first_kind", "lengths", "lowest", "highest", "slots", "text"])
 
 
 def _earliest(group: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
@@ -190,9 +193,37 @@ def _earliest(group: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
         b"".join(pa.decompress(x, int(n.sum()), "zstd", asbytes=True) for x, n in zip(group["text"], lengths)), np.uint8
     )
     sizes = np.concatenate(lengths).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    lowest, highest = (np.frombuffer(b"".join(group[c]), np.int64) for c in ("lowest", "highest"))
+    n_slices = min(256, -(-len(data) // SLICE_BYTES))
+    slice_of = np.frombuffer(b"".join(group["slots"]), np.uint8).astype(np.int64) * n_slices >> 8
+    found = []
+    for own in (np.flatnonzero(slice_of == k) for k in range(n_slices)):
+        if len(own):
+            text = data[ranges(starts[own], sizes[own])]
+            entry, *rest = _repeats_in(text, sizes[own], lowest[own], highest[own], min_bytes)
+            found.append(np.stack([own[entry], *rest]))
+    table = np.concatenate(found, axis=1)
+    table = table[:, np.argsort(table[0], kind="stable")]
+    rows, at = [], 0
+    bounds = np.searchsorted(table[0], np.cumsum([0, *map(len, lengths)]))
+    for k, (block, first_kind) in enumerate(zip(group["block"], group["first_kind"])):
+        if bounds[k] < bounds[k + 1]:
+            own = table[:, bounds[k] : bounds[k + 1]].copy()
+            own[0] += first_kind - at
+            rows.append((block, pa.compress(own.tobytes(), "zstd", asbytes=True), own.nbytes))
+        at += len(lengths[k])
+    return pd.DataFrame(rows, columns=["block", "repeats", "size"])
+
+
+def _repeats_in(
+    data: np.ndarray, sizes: np.ndarray, lowest: np.ndarray, highest: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fragment, offset, length and smallest document of each repeat that an earlier document has.
+
+    ``data`` holds fragments of the given ``sizes``, each found in documents from ``lowest`` to ``highest``.
+    """
     ends = np.cumsum(sizes)
-    lowest = np.frombuffer(b"".join(group["lowest"]), np.int64)
-    highest = np.frombuffer(b"".join(group["highest"]), np.int64)
     _, sample, kind = np.unique(span_hashes(data, ends - sizes, ends), return_index=True, return_inverse=True)
     first_doc = np.full(len(sample), np.iinfo(np.int64).max)
     np.minimum.at(first_doc, kind, lowest)
@@ -208,21 +239,12 @@ def _earliest(group: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
     length, earliest, fragment, position = length[useful], earliest[useful], fragment[useful], position[useful]
     order = np.argsort(fragment, kind="stable")
     begin = np.searchsorted(fragment[order], np.arange(len(sample) + 1))
-    # Back from distinct fragments to those of each block.
+    # Back from distinct fragments to those that were given.
     entry = np.repeat(np.arange(len(kind)), np.diff(begin)[kind])
     repeat = order[ranges(begin[kind], np.diff(begin)[kind])]
     useful = earliest[repeat] < highest[entry]
     entry, repeat = entry[useful], repeat[useful]
-    offset = position[repeat] - own_starts[fragment[repeat]]
-    rows, at = [], 0
-    bounds = np.searchsorted(entry, np.cumsum([0, *map(len, lengths)]))
-    for k, (block, first_kind) in enumerate(zip(group["block"], group["first_kind"])):
-        own = slice(bounds[k], bounds[k + 1])
-        if bounds[k] < bounds[k + 1]:
-            table = np.stack([entry[own] - at + first_kind, offset[own], length[repeat[own]], earliest[repeat[own]]])
-            rows.append((block, pa.compress(table.tobytes(), "zstd", asbytes=True), table.nbytes))
-        at += len(lengths[k])
-    return pd.DataFrame(rows, columns=["block", "repeats", "size"])
+    return entry, position[repeat] - own_starts[fragment[repeat]], length[repeat], earliest[repeat]
 
 
 def covered(found: _Block, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -261,7 +283,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     repeats = (
         counted.mapInPandas(
-            send, "part long, block long, first_kind long, lengths binary, lowest binary, highest binary, text binary"
+            send,
+            "part long, block long, first_kind long, lengths binary, lowest binary, highest binary, slots binary, text binary",
         )
         .groupBy("part")
         .applyInPandas(lambda group: _earliest(group, min_bytes), "block long, repeats binary, size long")
