@@ -34,6 +34,8 @@ POSITION_BITS = 31
 PIECE_BYTES = 1 << 20
 #: Fragments are compared in slices of about this size; equal anchors fall into the same slice.
 SLICE_BYTES = 1 << 19
+#: Fragments of about this many blocks meet in one task.
+BLOCKS_PER_PART = 4
 RESULT = ("kept", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
@@ -181,22 +183,30 @@ def _send(block: int, found: _Block) -> pd.DataFrame:
     bounds = np.append(np.flatnonzero(np.diff(found.part, prepend=-1)), len(found.part))
     for a, b in zip(bounds[:-1], bounds[1:]):
         text = b"".join(found.texts[found.doc[k]][found.start[k] : found.end[k]].tobytes() for k in found.sample[a:b])
-        packed = pa.compress(text, "zstd", asbytes=True)
-        rows.append((int(found.part[a]), block, int(a), lengths[a:b].tobytes(), lowest[a:b].tobytes(), highest[a:b].tobytes(), found.slot[a:b].tobytes(), packed))
-    return pd.DataFrame(rows, columns=["part", "block", "first_kind", "lengths", "lowest", "highest", "slots", "text"])
+        content = b"".join(x[a:b].tobytes() for x in (lowest, highest, lengths, found.slot)) + text
+        rows.append((int(found.part[a]), block, int(a), int(b - a), len(content), pa.compress(content, "zstd", asbytes=True)))
+    return pd.DataFrame(rows, columns=["part", "block", "first_kind", "n", "size", "fragments"])
+
+
+def _received(group: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """``lowest``, ``highest``, ``lengths``, slots and text of all fragments that :func:`_send` packed."""
+    columns = []
+    for n, size, packed in zip(group["n"], group["size"], group["fragments"]):
+        content, at, own = pa.decompress(packed, size, "zstd", asbytes=True), 0, []
+        for kind in (np.int64, np.int64, np.int32, np.uint8):
+            own.append(np.frombuffer(content, kind, n, at))
+            at += own[-1].nbytes
+        columns.append([*own, np.frombuffer(content, np.uint8, offset=at)])
+    return tuple(np.concatenate(x) for x in zip(*columns))
 
 
 def _earliest(group: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
     """For each block's fragments, the repeats in them and the smallest document that has each."""
-    lengths = [np.frombuffer(x, np.int32) for x in group["lengths"]]
-    data = np.frombuffer(
-        b"".join(pa.decompress(x, int(n.sum()), "zstd", asbytes=True) for x, n in zip(group["text"], lengths)), np.uint8
-    )
-    sizes = np.concatenate(lengths).astype(np.int64)
+    lowest, highest, sizes, slots, data = _received(group)
+    sizes = sizes.astype(np.int64)
     starts = np.cumsum(sizes) - sizes
-    lowest, highest = (np.frombuffer(b"".join(group[c]), np.int64) for c in ("lowest", "highest"))
     n_slices = min(256, -(-len(data) // SLICE_BYTES))
-    slice_of = np.frombuffer(b"".join(group["slots"]), np.uint8).astype(np.int64) * n_slices >> 8
+    slice_of = slots.astype(np.int64) * n_slices >> 8
     found = []
     for own in (np.flatnonzero(slice_of == k) for k in range(n_slices)):
         if len(own):
@@ -206,13 +216,13 @@ def _earliest(group: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
     table = np.concatenate(found, axis=1)
     table = table[:, np.argsort(table[0], kind="stable")]
     rows, at = [], 0
-    bounds = np.searchsorted(table[0], np.cumsum([0, *map(len, lengths)]))
-    for k, (block, first_kind) in enumerate(zip(group["block"], group["first_kind"])):
+    bounds = np.searchsorted(table[0], np.cumsum([0, *group["n"]]))
+    for k, (block, first_kind, n) in enumerate(zip(group["block"], group["first_kind"], group["n"])):
         if bounds[k] < bounds[k + 1]:
             own = table[:, bounds[k] : bounds[k + 1]].copy()
             own[0] += first_kind - at
             rows.append((block, pa.compress(own.tobytes(), "zstd", asbytes=True), own.nbytes))
-        at += len(lengths[k])
+        at += n
     return pd.DataFrame(rows, columns=["block", "repeats", "size"])
 
 
@@ -273,7 +283,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     kept_columns = [c for c in docs.columns if c not in RESULT]
     packed = blocks.pack(docs.select(*[f"`{c}`" for c in kept_columns]), "text", work_root(docs.sparkSession, "repeat-blocks"))
-    n_parts = max(1, packed.count())
+    n_parts = -(-packed.count() // BLOCKS_PER_PART) or 1
     counted = blocks.with_document_counts(packed, lambda rows: _Block(rows, None, min_bytes, 1).anchor_counts()).checkpoint()
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -282,10 +292,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
                 yield _send(block, _Block(blocks.unpack(rows), counts if counts is not None else [], min_bytes, n_parts))
 
     repeats = (
-        counted.mapInPandas(
-            send,
-            "part long, block long, first_kind long, lengths binary, lowest binary, highest binary, slots binary, text binary",
-        )
+        counted.mapInPandas(send, "part long, block long, first_kind long, n long, size long, fragments binary")
         .groupBy("part")
         .applyInPandas(lambda group: _earliest(group, min_bytes), "block long, repeats binary, size long")
         .groupBy("block")
