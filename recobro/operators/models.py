@@ -30,7 +30,6 @@ log = logging.getLogger("recobro")
 SEGMENT_FEATURES = ("x1", "x2", "x3")
 # Distances closer than this are ties, resolved to the lower cluster number.
 TIE_TOLERANCE = 1e-9
-MAX_LLOYD_STEPS = 10_000
 
 
 def segment_features(kpi_rows: DataFrame) -> DataFrame:
@@ -46,7 +45,8 @@ def segment_features(kpi_rows: DataFrame) -> DataFrame:
 
 def _nearest(centres: list[tuple[float, ...]]) -> Column:
     dists = [
-        reduce(lambda a, b: a + b, [(F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(SEGMENT_FEATURES)]) for c in centres
+        F.sqrt(reduce(lambda a, b: a + b, [(F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(SEGMENT_FEATURES)]))
+        for c in centres
     ]
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     choice = F.lit(len(dists) - 1)
@@ -73,24 +73,21 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame
     """(customer_id, cluster, c1, c2, c3) at a fixed point of Lloyd's algorithm.
 
     Spark ML's k-means runs the bulk of the iterations; exact Lloyd steps then
-    continue until no centre moves at all, which makes the result a fixed point
-    rather than merely within a tolerance.  The features are checkpointed to the
+    continue until no centre moves by more than ``TIE_TOLERANCE``, as sums of doubles
+    differ in their last digits from run to run.  The features are checkpointed to the
     shared checkpoint folder and cached, so each step is one scan of memory.
     """
     features = features.checkpoint().cache()
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=200, tol=1e-4, initSteps=1, featuresCol="features").fit(vec)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    for step in range(MAX_LLOYD_STEPS):
+    moved = float("inf")
+    while moved > TIE_TOLERANCE:
         means = _cluster_means(features, centres)
         updated = [m if m is not None else c for m, c in zip(means, centres)]
         moved = max(abs(a - b) for old, new in zip(centres, updated) for a, b in zip(old, new))
         centres = updated
-        if moved == 0.0:
-            log.info("k-means fixed point after %d exact Lloyd steps", step + 1)
-            break
-    else:
-        raise RuntimeError("k-means did not reach a fixed point")
+        log.info("k-means: the farthest centre moved by %g", moved)
     assigned = features.withColumn("cluster", _nearest(centres))
     member_means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f"c{i + 1}") for i, f in enumerate(SEGMENT_FEATURES)])
     return assigned.join(F.broadcast(member_means), "cluster").select("customer_id", "cluster", "c1", "c2", "c3")

@@ -241,14 +241,15 @@ def quarantine_payments(pagos_raw: DataFrame, clientes_raw: DataFrame, deuda_raw
 
 
 def _known(reference: DataFrame, key: str, flag: str) -> DataFrame:
-    return reference.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    """Distinct keys; stored, so that a join with them is an ordinary one in which Spark can split a large key."""
+    return reference.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True)).checkpoint()
 
 
 def _flag(facts: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``key`` is among the known keys (False for NULL keys).
 
-    NULL keys bypass the join; AQE's skew handling splits a key that holds a
-    large share of the fact rows across several tasks.
+    NULL keys bypass the join.  As ``known`` is stored, AQE's skew handling can split a
+    key that holds a large share of the fact rows across several tasks.
     """
     matched = facts.filter(F.col(key).isNotNull()).join(known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     return matched.unionByName(facts.filter(F.col(key).isNull()).withColumn(flag, F.lit(False)))

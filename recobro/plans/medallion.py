@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from recobro.operators.kpis import kpi_cliente, kpi_deuda_categoria
 from recobro.operators.silver import clean_audited, promote_generic
 from recobro.sources.catalog import ensure_database, materialize_bi_table, register_external_table
-from recobro.sources.storage import layer_path, raw_path, read_table, require_paths, write_parquet
+from recobro.sources.storage import layer_path, raw_path, read_table, require_paths, stored_path, write_parquet
 from recobro.specs import GENERIC_TABLES, SILVER_SPECS
 
 log = logging.getLogger("recobro")
@@ -161,12 +161,14 @@ def medallion_full_refresh_run(spark: SparkSession, raw_root: str, lake_root: st
 def silver_generic_refresh_run(spark: SparkSession, bronze_root: str, silver_root: str, tables=GENERIC_TABLES) -> DataFrame:
     """Schema-free promotion of each table in order; stops at the first failing table.
 
+    ``bronze_root`` may hold raw extracts, landed Bronze tables or an earlier result of this job.
+
     Writes under ``silver_root``, which must differ from the typed Silver root so
     the two never overwrite or mix with each other.
     """
     rows = []
     for t in tables:
-        src = spark.read.parquet(raw_path(bronze_root, t))
+        src = read_table(spark, stored_path(spark, bronze_root, t))
         obs_in, obs_out = Observation(f"{t}_in"), Observation(f"{t}_out")
         counted = src.observe(obs_in, F.count(F.lit(1)).alias("rows"))
         promoted = promote_generic(counted).observe(obs_out, F.count(F.lit(1)).alias("rows"))

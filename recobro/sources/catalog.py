@@ -1,8 +1,8 @@
 """Catalog publication of Gold tables.
 
 An external table ``ext_<table>`` names a Gold folder without copying it; a BI
-table ``<table>_bi`` is a managed snapshot copy that dashboards read, so it keeps
-its content until the next publication even if the Gold folder changes.
+table ``<table>_bi`` is a snapshot copy in the database's folder that dashboards read,
+so it keeps its content until the next publication even if the Gold folder changes.
 """
 
 from __future__ import annotations
@@ -42,11 +42,13 @@ def materialize_bi_table(spark: SparkSession, database: str, source: str, target
     """Replace ``database.target`` with a full snapshot of ``database.source``; return its row count.
 
     The row count is observed while the snapshot is written, so publishing
-    costs one pass over the source.
+    costs one pass over the source.  Files that an earlier session or a stopped
+    publication left at the table's path are replaced.
     """
     obs = Observation(f"publish_{target}")
     src = spark.table(f"{_quote(database)}.{_quote(source)}").observe(obs, F.count(F.lit(1)).alias("rows"))
-    src.write.mode("overwrite").format("parquet").saveAsTable(f"{_quote(database)}.{_quote(target)}")
+    path = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{target}"
+    src.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"{_quote(database)}.{_quote(target)}")
     n = obs.get["rows"]
     log.info("published %s.%s: %d rows", database, target, n)
     return n

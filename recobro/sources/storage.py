@@ -9,7 +9,6 @@ object store.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -45,6 +44,12 @@ def layer_path(lake_root: str, layer: str, table: str) -> str:
     return f"{lake_root.rstrip('/')}/{layer}/{table}"
 
 
+def stored_path(spark: SparkSession, root: str, table: str) -> str:
+    """Where ``root`` holds a table: as a raw extract ``<table>.parquet`` or as a layer folder ``<table>``."""
+    folder = f"{root.rstrip('/')}/{table}"
+    return folder if path_exists(spark, folder) else raw_path(root, table)
+
+
 def read_raw(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
     """Read one raw extract with its stored schema."""
     path = raw_path(raw_root, table)
@@ -84,16 +89,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="recobro-")
     log.info("no checkpoint folder configured; using %s", local)
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
-
-def local_dir(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by local Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -1,6 +1,7 @@
 """Missing inputs, empty files, replacement on rerun and BI snapshot isolation."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from recobro.plans import medallion
 from recobro.sources.csv import land_csv_folder, read_csv_typed
@@ -51,6 +52,30 @@ def test_rerun_replaces_and_bi_snapshot_is_isolated(spark, data_dir, tmp_path):
     assert spark.table("test_bi.kpi_cliente_bi").count() == 3
 
 
+def test_publishing_replaces_files_that_the_catalog_does_not_know(spark, data_dir, tmp_path):
+    """A new session has an empty catalog, while the files of the last publication are still there."""
+    root, lake = f"{data_dir}/sf0.001", str(tmp_path / "lake")
+    first = medallion.medallion_full_refresh_run(spark, root, lake, "fresh_bi").collect()
+    spark.sql("DROP TABLE fresh_bi.kpi_cliente_bi")
+    assert any((tmp_path / "lake" / "warehouse" / "fresh_bi.db" / "kpi_cliente_bi").iterdir())
+    assert sorted(medallion.medallion_full_refresh_run(spark, root, lake, "fresh_bi").collect()) == sorted(first)
+    assert spark.table("fresh_bi.kpi_cliente_bi").count() == spark.table("fresh_bi.ext_kpi_cliente").count()
+
+
+def test_quotes_inside_cells_are_kept(spark, tmp_path):
+    (tmp_path / "q.csv").write_text('a,b\n"x,""y"",z","say ""hi"""\n')
+    schema = StructType().add("a", "string").add("b", "string")
+    assert tuple(read_csv_typed(spark, str(tmp_path / "q.csv"), schema).first()) == ('x,"y",z', 'say "hi"')
+
+
+def test_generic_silver_reads_bronze_and_its_own_output(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "Id int, Name string").write.parquet(f"{tmp_path}/bronze/gestores")
+    for source, target in (("bronze", "first"), ("first", "second")):
+        medallion.silver_generic_refresh_run(spark, f"{tmp_path}/{source}", f"{tmp_path}/{target}", tables=("gestores",))
+    first, second = (spark.read.parquet(f"{tmp_path}/{x}/gestores") for x in ("first", "second"))
+    assert first.columns == ["id", "name"] and sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
+
+
 def test_versioned_table_skips_incomplete_versions(spark, tmp_path):
     from recobro.sources import versioned
 
