@@ -73,14 +73,13 @@ def _range_starts(values: np.ndarray, n: int) -> list[int]:
     return [*np.searchsorted(values, bounds).tolist(), len(values)]
 
 
-def with_document_counts(
-    blocks: DataFrame, values_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
-) -> DataFrame:
-    """``blocks`` with ``counts``: for each distinct value of the block, how many documents have it.
+def document_counts(blocks: DataFrame, values_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``block`` and ``counts``: for each distinct value of the block, how many documents have it.
 
     ``values_of`` returns the block's distinct 64-bit hashes in ascending order and the
     number of its documents with each.  ``counts`` has one byte per value in the same
     order, with 255 for more.  Within a range, values are told apart by 32 further bits.
+    A block without any value has no row.
     """
     n = max(1, math.ceil(blocks.count() * RANGES_PER_BLOCK))
 
@@ -119,7 +118,7 @@ def with_document_counts(
             }
         )
 
-    counted = (
+    return (
         blocks.mapInPandas(send, "part int, block long, low binary, counts binary")
         .groupBy("part")
         .applyInPandas(count, "part int, block long, counts binary")
@@ -127,4 +126,3 @@ def with_document_counts(
         .agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("parts"))
         .select("block", F.col("parts.counts").alias("counts"))
     )
-    return blocks.join(counted, "block", "left")

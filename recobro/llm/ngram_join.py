@@ -109,7 +109,7 @@ def _document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     {"doc_id": "Int64", "id": "Int64", "whole_prefix": "Int64"}
                 )
 
-    return blocks.with_document_counts(packed, block_values).mapInPandas(
+    return packed.join(blocks.document_counts(packed, block_values), "block", "left").mapInPandas(
         describe, "doc_id long, n long, id long, prefix array<long>, whole_prefix long, grams binary"
     )
 

@@ -282,7 +282,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     kept_columns = [c for c in docs.columns if c not in RESULT]
     packed = blocks.pack(docs.select(*[f"`{c}`" for c in kept_columns]), "text", work_root(docs.sparkSession, "repeat-blocks"))
     n_parts = max(1, packed.count())
-    counted = blocks.with_document_counts(packed, lambda rows: _Block(rows, None, min_bytes, 1).anchor_counts()).checkpoint()
+    counts = blocks.document_counts(packed, lambda rows: _Block(rows, None, min_bytes, 1).anchor_counts()).checkpoint()
+    # Only the counts are stored; both uses of this join read the same shuffled texts.
+    counted = packed.join(counts, "block", "left")
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
