@@ -81,7 +81,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every web page after a round trip through WARC archives."""
     folder = work_root(spark, "warc")
     warc.write_archives(read_raw(spark, root, "pages"), folder)
-    return warc.read_pages(spark, folder).select(
+    return warc.read_pages(spark, folder, with_payload=False).select(
         warc.page_id_of("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",

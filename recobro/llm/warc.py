@@ -30,6 +30,9 @@ RECORD_SCHEMA = (
     "record_id string, origin_id string, record_type string, url string, refers_to string, payload_digest string, "
     "segment int, total_length long, block binary"
 )
+#: Place of the segment number in a record's row; 0 if the record is whole.
+SEGMENT = 6
+DESCRIPTION = ["record_id", "record_type", "url", "refers_to", "payload_digest"]
 
 
 def base32_sha1(data: bytes) -> str:
@@ -182,8 +185,8 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
         )
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archives in ``folder``, as stored."""
+def read_records(spark: SparkSession, folder: str, segmented: bool | None = None) -> DataFrame:
+    """The records of the archives in ``folder``, as stored: all, or only those that are (not) segments."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
@@ -191,7 +194,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             for content in batch["content"]:
                 rows: list[tuple] = []
                 for row in parse_archive(content):
-                    rows.append(row)
+                    if segmented in (None, row[SEGMENT] > 0):
+                        rows.append(row)
                     if len(rows) == 500:
                         yield pd.DataFrame(rows, columns=names).astype({"total_length": "Int64"})
                         rows = []
@@ -206,18 +210,24 @@ def reassemble(records: DataFrame) -> DataFrame:
     Only segmented records are shuffled.  A record that was stored several times with the
     same identifier comes back as often.
     """
-    single = records.where("segment = 0").select("record_id", "record_type", "url", "refers_to", "payload_digest", F.array("block").alias("parts"))
+    return _whole(records.where("segment = 0")).unionByName(_joined_segments(records.where("segment > 0")))
+
+
+def _whole(records: DataFrame) -> DataFrame:
+    return records.select(*DESCRIPTION, F.array("block").alias("parts"))
+
+
+def _joined_segments(segments: DataFrame) -> DataFrame:
     origin = F.coalesce("origin_id", "record_id")
     first = F.col("segment") == 1
     parts = F.transform(F.col("segments"), lambda x: x["block"])
     whole = (F.size("segments") == F.col("last")) & (
         F.aggregate(parts, F.lit(0).cast("long"), lambda n, x: n + F.octet_length(x)) == F.col("total_length")
     )
-    segmented = (
-        records.where("segment > 0")
-        .groupBy(origin.alias("record_id"))
+    joined = (
+        segments.groupBy(origin.alias("record_id"))
         .agg(
-            *[F.max(F.when(first, F.col(c))).alias(c) for c in ("record_type", "url", "refers_to", "payload_digest")],
+            *[F.max(F.when(first, F.col(c))).alias(c) for c in DESCRIPTION[1:]],
             F.max("total_length").alias("total_length"),
             F.max("segment").alias("last"),
             F.array_sort(F.collect_set(F.struct("segment", "block"))).alias("segments"),
@@ -225,7 +235,7 @@ def reassemble(records: DataFrame) -> DataFrame:
         )
         .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.greatest("copies", F.lit(1)))))
     )
-    return single.unionByName(segmented.select(*single.columns[:-1], F.when(whole, parts).alias("parts")))
+    return joined.select(*DESCRIPTION, F.when(whole, parts).alias("parts"))
 
 
 def decode_http(block: bytes) -> tuple[bytes | None, int]:
@@ -243,10 +253,10 @@ def decode_http(block: bytes) -> tuple[bytes | None, int]:
     return (body, length) if len(body) == length else (None, length)
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+def read_pages(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """The archived pages: identifiers, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``payload``.
 
-    ``payload`` is NULL for revisits.  A payload that is incomplete or differs from its
+    ``payload`` is NULL for revisits, and for all pages unless ``with_payload`` is set.  A payload that is incomplete or differs from its
     stated digest raises ``ValueError``.
     """
 
@@ -260,7 +270,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
                 digest = stated.removeprefix("sha1:") if payload is None else base32_sha1(payload)
                 if stated and digest != stated.removeprefix("sha1:"):
                     raise ValueError(f"record {record_id} differs from its digest")
-                found.append((payload, length, digest))
+                found.append((payload if with_payload else None, length, digest))
             batch["payload"], batch["payload_bytes"], batch["payload_digest"] = zip(*found) if found else ([], [], [])
             yield batch
 
@@ -268,8 +278,10 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_id string, record_type string, url string, refers_to string, payload_digest string, "
         "payload binary, payload_bytes long"
     )
-    pages = reassemble(read_records(spark, folder)).where("record_type in ('response', 'revisit')")
-    return pages.mapInPandas(decode, schema)
+    # Whole records and segments are read apart, so that each block reaches Spark once.
+    whole, segments = (read_records(spark, folder, segmented) for segmented in (False, True))
+    pages = _whole(whole).unionByName(_joined_segments(segments))
+    return pages.where("record_type in ('response', 'revisit')").mapInPandas(decode, schema)
 
 
 def page_id_of(record_id: str) -> Column:
