@@ -5,24 +5,28 @@ block of text.  Each line has a text-to-tag ratio; smoothed with a Gaussian and
 a threshold, the ratios show where the content clusters.  The smallest page element
 that holds the clustered lines is the content region, and all of its lines are kept,
 short ones too, except those in elements that are navigation, notices, adverts,
-forms or reader comments by their tag, role or class.
+forms or reader comments by their tag, role or class.  Layout elements can have such
+names as well, so one that holds the article or most of the clustered text is read.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Elements whose text is never shown or never part of an article.
+#: Elements whose text is never shown.
 SKIPPED_TAGS = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea menu dialog iframe "
-    "object svg canvas audio video datalist".split()
+    "script style noscript template head title button select textarea iframe object svg canvas audio video datalist".split()
 )
+#: Elements that are not the article, however much text they have.
+SIDE_TAGS = frozenset("nav footer aside menu".split())
 #: Elements that interrupt a line of text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -39,45 +43,89 @@ IMPLIED_ENDS = {
     "td": {"td", "th"},
     "th": {"td", "th"},
 }
-#: Words in class, id or role that mark an element as something other than the article.
+#: Words that name something other than the article in a class, id or role.
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|"
+    r"ads?|advert[a-z]*|adsense|banner|sponsor[a-z]*|promo[a-z]*|nav[a-z]*|menu[a-z]*|breadcrumbs?|sidebar|side|footer|"
     r"masthead|header|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|"
-    r"login|search|share|sharing|social|related|recommended|comments?|comment-?list|disqus|respond|replies|widget|"
-    r"toolbar|pagination|pager|copyright|legal|disclaimer|skip-link|contentinfo|complementary|navigation|dialog|"
-    r"alertdialog|form)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"login|search|share|sharing|social|related|recommended|comments?|commentlist|disqus|respond|replies|widget|"
+    r"toolbar|pagination|pager|copyright|legal|disclaimer|skip|contentinfo|complementary|dialog|alertdialog|form"
 )
+#: Words that say where such a part stands or how it is built: "site-header", "cookie-bar".
+PLACES = frozenset(
+    "site global main top bottom left right primary secondary mobile desktop sticky fixed floating list item items box "
+    "block area inner outer wrap wrapper container bar link links button buttons icon icons posts articles stories news "
+    "message policy unit slot group".split()
+)
+#: What a part can belong to: "post-comments" are comments, but a "post-header" has the headline.
+ARTICLE_WORDS = frozenset("post entry article page blog story section".split())
+#: Parts that are often longer than a short article.
+LONG_PARTS = re.compile(r"comment|disqus|respond|replies|cookie|consent|gdpr|related|recommended")
 WHITE_SPACE = re.compile(r"\s+")
 SMOOTHING = 1.0
 
 
+@lru_cache(maxsize=10_000)
+def _boilerplate_name(names: str) -> str:
+    """The first of some class names that as a whole names something other than the article, or nothing."""
+    for name in names.lower().split():
+        words = set(re.split("[-_]+", name))
+        named = {x for x in words if BOILERPLATE.fullmatch(x)}
+        about = PLACES if "header" in named else PLACES | ARTICLE_WORDS
+        if named and all(x in about or not x or x.isdigit() for x in words - named):
+            return name
+    return ""
+
+
 class _Lines(HTMLParser):
-    """Collects lines of text with the elements that they stand in and the tags around them."""
+    """Collects lines of text with the elements that they stand in and the tags around them.
 
-    def __init__(self) -> None:
+    Text in elements that are not the article is left out, except in those numbered in ``kept``.
+    """
+
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.kept = kept
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether its text is left out
         self.parents: dict[int, int] = {0: 0}
         self.tags: dict[int, str] = {0: ""}
+        self.left_out: dict[int, str] = {}  # element, its tag or class name
         self.lines: list[tuple[str, int, int]] = []  # text, element, tags
         self.parts: list[str] = []
         self.n_tags = 0
+        # The same with the text that is left out, but only its length.
+        self.all_lines: list[tuple[int, int, int]] = []
+        self.other_parts: list[str] = []
+        self.other_element = 0
+        self.n_all_tags = 0
 
     def _where(self) -> tuple[int, bool]:
         return (self.open[-1][1], self.open[-1][2]) if self.open else (0, False)
 
+    def path(self, element: int) -> list[int]:
+        """The element and all around it, from the outside."""
+        path = [element]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path[::-1]
+
     def end_line(self) -> None:
         text = WHITE_SPACE.sub(" ", "".join(self.parts)).strip()
-        self.parts = []
+        other = WHITE_SPACE.sub(" ", "".join(self.other_parts)).strip()
+        self.parts, self.other_parts = [], []
         if text:
             self.lines.append((text, self._where()[0], self.n_tags))
+            self.all_lines.append((len(text), self._where()[0], self.n_all_tags))
             self.n_tags = 0
+        if other:
+            self.all_lines.append((len(other), self.other_element, self.n_all_tags))
+        if text or other:
+            self.n_all_tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
         self.n_tags += 1
+        self.n_all_tags += 1
         if tag in VOID_TAGS:
             return
         if tag in BLOCK_TAGS:
@@ -88,7 +136,10 @@ class _Lines(HTMLParser):
         parent, left_out = self._where()
         number = len(self.tags)
         self.parents[number], self.tags[number] = parent, tag
-        self.open.append((tag, number, left_out or self._is_boilerplate(tag, attrs)))
+        name = "" if number in self.kept else self._boilerplate(tag, attrs)
+        if name:
+            self.left_out[number] = name
+        self.open.append((tag, number, left_out or bool(name)))
 
     def _end_paragraph(self) -> None:
         """A block ends an open paragraph with all that is still open inside it."""
@@ -99,22 +150,24 @@ class _Lines(HTMLParser):
             if self.open[depth][0] in BLOCK_TAGS:
                 return
 
-    def _is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED_TAGS:
-            return True
+    def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """What marks an element as something other than the article, or nothing."""
+        if tag in SKIPPED_TAGS or tag in SIDE_TAGS or tag in ("form", "dialog"):
+            return tag
         if tag == "header":  # an article's own header holds its headline
-            return not any(t in ("article", "main") for t, _, _ in self.open)
+            return "" if any(t in ("article", "main") for t, _, _ in self.open) else tag
         if tag in ("html", "body", "main", "article"):
-            return False
+            return ""
         named = dict(attrs)
         if "hidden" in named or named.get("aria-hidden") == "true":
-            return True
-        return any(BOILERPLATE.search(named[k] or "") for k in ("class", "id", "role") if k in named)
+            return "hidden"
+        return next(filter(None, (_boilerplate_name(named.get(k) or "") for k in ("class", "id", "role"))), "")
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_line()
         self.n_tags += 1
+        self.n_all_tags += 1
         depth = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
         if depth is not None:
             del self.open[depth:]
@@ -124,6 +177,9 @@ class _Lines(HTMLParser):
             self.parts.append(data)
         elif not data.isspace():
             self.n_tags = 0
+            if not any(tag in SKIPPED_TAGS for tag, _, _ in self.open):
+                self.other_parts.append(data)
+                self.other_element = self._where()[0]
 
 
 def _content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -136,6 +192,46 @@ def _content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.mean())
 
 
+def _read_page(html: str, kept: frozenset[int] = frozenset()) -> _Lines:
+    page = _Lines(kept)
+    page.feed(html)
+    page.close()
+    page.end_line()
+    return page
+
+
+def _article_holders(page: _Lines) -> frozenset[int]:
+    """Elements that are left out although they hold the article.
+
+    These are all around a main element, or around an article element with more text than
+    the page has elsewhere, and those whose name stands for most of the clustered text.
+    """
+    if len(page.all_lines) == len(page.lines):
+        return frozenset()
+    content = _content_lines(np.array([x[0] for x in page.all_lines]), np.array([x[2] for x in page.all_lines]))
+    by_name, by_article = Counter(), Counter()
+    total = shown = 0
+    for (length, element, _), chosen in zip(page.all_lines, content):
+        if not chosen:
+            continue
+        path = page.path(element)
+        names = {page.left_out[e] for e in path if e in page.left_out}
+        article = next((e for e in path if page.tags[e] in ("article", "main")), 0)
+        by_article[article] += length
+        if names.isdisjoint(SIDE_TAGS):
+            total += length
+            shown += 0 if names else length
+            by_name.update(dict.fromkeys(names, length))
+    main_names = {n for n, size in by_name.items() if size > total * (0.9 if LONG_PARTS.search(n) else 0.5)}
+    holders = {e for e, name in page.left_out.items() if name in main_names}
+    for article, size in by_article.items():
+        around = [e for e in page.path(article)[:-1] if e in page.left_out]
+        is_part = any(LONG_PARTS.search(page.left_out[e]) for e in around)
+        if page.tags[article] == "main" or (size > shown and not is_part):
+            holders.update(around)
+    return frozenset(holders)
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page; empty for NULL, empty or text-free pages.
 
@@ -143,22 +239,16 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    page = _Lines()
-    page.feed(html)
-    page.close()
-    page.end_line()
+    page = _read_page(html)
+    holders = _article_holders(page)
+    if holders:
+        page = _read_page(html, holders)
     shown = page.lines
     if not shown:
         return ""
     content = _content_lines(np.array([len(x[0]) for x in shown]), np.array([x[2] for x in shown]))
 
-    def ancestors(element: int) -> list[int]:
-        path = [element]
-        while path[-1]:
-            path.append(page.parents[path[-1]])
-        return path[::-1]
-
-    paths = [ancestors(x[1]) for x in shown]
+    paths = [page.path(x[1]) for x in shown]
     # An article or main element that holds clustered content is the region; else the smallest element with all of it.
     weights: dict[int, int] = {}
     for path, line, chosen in zip(paths, shown, content):

@@ -22,6 +22,26 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class='elementor-widget-container'><p>{FIRST}</p></div><div class='elementor-widget-text-editor'><p>{SECOND}</p></div>",
+        f"<div class='row no-sidebar'><article>{STORY}</article></div><div class='cookie-banner'>We use cookies</div>",
+        f"<div class='page-with-sidebar'><div>{STORY}</div><div class='sidebar'><p>Read also</div></div>",
+        f"<div class='sidebar'><article>{STORY}</article></div><footer>About us</footer>",
+        f"<div class=widget><p>{FIRST}</p></div><div class=widget><p>{SECOND}</p></div><div class='site-header'>News</div>",
+        f"<form id=page><div class=menu><a>Home</a></div><div>{STORY}</div></form>",
+        f"<main>{STORY}<div class='related-posts'><article><p>{FIRST}</p></article></div></main>",
+        f"<div>{STORY}</div><div id=comments class='comments-area'><article><p>{FIRST * 3}</p></article></div>",
+    ],
+)
+def test_layout_names_do_not_hide_the_article(html):
+    assert main_text(html) == TEXT
+
+
 def test_every_row_comes_back(spark):
     long_text = " ".join([FIRST] * 3000)
     rows = [(1, "u", f"<p>{long_text}</p>", "x"), (1, "u", None, "x"), (None, None, "<p>a</p>", None)]
