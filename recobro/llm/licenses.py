@@ -1,14 +1,17 @@
 """Find known licence texts by looking up the digest of a canonical form.
 
-Two copies of a licence differ in case, punctuation, line breaks, spelling and the
-copyright line that names the owner.  The canonical form removes all of that, so one
-hash join against the digests of known texts finds every copy.  Whole texts are looked
+Two copies of a licence differ in case, punctuation, line breaks, spelling, title and
+the names of the owners.  The canonical form removes all of that, so one hash join
+against the digests of known texts finds every copy.  Whole texts are looked
 up, and so is every single line, because short licence notices stand as lines of their
 own in larger documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ EQUIVALENT_SPELLINGS = {
     "organisation": "organization",
     "whilst": "while",
     "noncommercial": "non commercial",
+    "https": "http",
 }
 
 #: Short public licence texts and the usual one-line notices, by SPDX identifier.
@@ -67,13 +71,44 @@ PERFORMANCE OF THIS SOFTWARE.""",
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
-COPYRIGHT_LINE = r"^[^\p{L}]*(copyright\b|\(c\)|©).*$"
+#: A line that names the owner.  Licence texts also have lines that begin with "copyright holders" or with an item "(c)".
+COPYRIGHT_LINE = (
+    r"^[^\p{L}]*?(?:(?i:copyright[\s:,]*(?:\(c\)|©|[\[<{(]|\d{4})|\(c\)\s*(?:[\[<{]|\d{4}))|©|"
+    r"Copyright (?!Holder|Owner|Notice|Licen|Law|Act|Treat|Right|Interest|Statement|Disclaimer)\p{Lu})"
+    r".*?(?=$|(?i:\b(?:everyone|permission|redistribution)\b))"
+)
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
+#: Canonical texts with one of these phrases have parts that differ between copies of one licence.
+VARIED_TEXTS = [
+    "permission is hereby granted",
+    "permission to use copy",
+    "redistribution and use in source",
+    "everyone is permitted to copy",
+    "end of terms and conditions",
+    "provided as is without any express",
+]
+#: Such parts and what stands for them: title, notice of the publisher, advice after the terms, item numbers and names.
+VARIED_PARTS = {
+    r"^(?:(?:the|mit|expat|isc|x11|bsd|0bsd|zlib|new|modified|simplified|revised|free|[0-4]|zero|two|three|clause|software|"
+    r"license) )*(?:copyright .{0,200}?|(?:.{0,100}? )?all rights reserved )?"
+    r"(?=permission is hereby |permission to use |redistribution and use |this software is provided )": "",
+    r"^.{0,600}?everyone is permitted to copy and distribute verbatim copies of this license document but changing it is "
+    r"not allowed ": "",
+    r"end of terms and conditions (?:appendix )?how to apply .{0,3500}(?:limitations under the license|"
+    r"instead of this license|why not lgpl html|that s all there is to it|president of vice)$": "end of terms and conditions",
+    r"gnu general public license terms and conditions for": "terms and conditions for",
+    r"gnu library general public license instead": "gnu lesser general public license instead",
+    r" (?:[1-4]|[a-d]|i{1,3}|iv) (?=redistributions |neither the name |all advertising )": " ",
+    r"neither the names? .{1,200}? nor the names? of (?:(?:its|their|the|any|other) )*contributors": "neither name",
+    r"provided by .{1,200}? as is and any express": "provided as is and any express",
+    r"(?<=purpose are disclaimed )in no event shall .{1,200}? be liable": "in no event shall they be liable",
+}
+
 
 def canonical_line(line: Column) -> Column:
     """One line in lower case, only words with single spaces, equal spellings unified; copyright lines are empty."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(line), COPYRIGHT_LINE, ""), NOT_A_WORD, " ")
+    words = F.regexp_replace(F.lower(F.regexp_replace(line, COPYRIGHT_LINE, "")), NOT_A_WORD, " ")
     return F.trim(words)
 
 
@@ -84,13 +119,20 @@ def _equal_spelling(text: Column) -> Column:
     return F.trim(text)
 
 
+def _without_varied_parts(text: Column) -> Column:
+    changed = text
+    for part, fixed in VARIED_PARTS.items():
+        changed = F.regexp_replace(changed, part, fixed)
+    varied = reduce(or_, [text.contains(x) for x in VARIED_TEXTS])
+    return F.when(varied, changed).otherwise(text)
+
+
 def canonical_digests(text: Column) -> Column:
     """Digests of the canonical whole text (first) and of each of its canonical lines; NULL where nothing is left."""
     lines = F.transform(F.split(text, r"\r\n|\r|\n"), canonical_line)
     whole = F.array_join(F.filter(lines, lambda x: x != ""), " ")
-    return F.transform(
-        F.concat(F.array(whole), lines), lambda x: F.when(x != "", F.sha2(_equal_spelling(x), 256))
-    )
+    texts = F.transform(F.transform(F.concat(F.array(whole), lines), _equal_spelling), _without_varied_parts)
+    return F.transform(texts, lambda x: F.when(x != "", F.sha2(x, 256)))
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:

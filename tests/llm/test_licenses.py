@@ -18,5 +18,15 @@ def test_copies_in_other_dress_are_found(spark):
     ]
 
 
+def test_titles_and_owners_do_not_matter(spark):
+    rows = [
+        (1, f"MIT License\n\nCopyright (c) 2020 Someone\n\n{MIT}"), (2, f"The MIT License (MIT)\n\nCopyright Some One\n\n{MIT}"),
+        (4, f"{MIT}\n\nMore text follows."),
+        (5, " ".join(f"MIT License Copyright (c) 2020 Someone {MIT}".split())),
+    ]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license_id) for r in got) == [(1, "MIT"), (2, "MIT"), (5, "MIT")]
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
