@@ -10,6 +10,7 @@ own in larger documents.
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,7 @@ EQUIVALENT_SPELLINGS = {
     "https": "http",
 }
 
-#: Short public licence texts and the usual one-line notices, by SPDX identifier.
+#: Short public licence texts and the usual one-line notices, by SPDX identifier; longer texts are in license_texts.
 KNOWN_TEXTS = [
     (
         "MIT",
@@ -135,9 +136,15 @@ def canonical_digests(text: Column) -> Column:
     return F.transform(texts, lambda x: F.when(x != "", F.sha2(x, 256)))
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of every known licence and notice."""
+    stored = [x for x in files("recobro.llm").joinpath("license_texts").iterdir() if x.name.endswith(".txt")]
+    return KNOWN_TEXTS + [(x.name.removesuffix(".txt"), x.read_text("utf-8")) for x in stored]
+
+
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """``license_id`` and ``digest`` of each known text, made by the same canonical form."""
-    known = spark.createDataFrame(texts or KNOWN_TEXTS, "license_id string, text string")
+    known = spark.createDataFrame(texts or known_texts(), "license_id string, text string")
     return known.select("license_id", canonical_digests(F.col("text"))[0].alias("digest")).distinct()
 
 
