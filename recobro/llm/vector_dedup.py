@@ -6,6 +6,9 @@ list of its nearest centre and probes all lists whose centre is about as near, s
 similar vector on the other side of a border is met.  In a list, inner products are
 estimated from lookup tables and codes.  Each code's own error bounds the estimate, so
 only pairs that can reach the threshold are left for the exact cosine.
+
+Only vectors of the same length can be compared, so each length has an index of its own.
+Lengths that would fill a single list need none: their vectors are compared exactly.
 """
 
 from __future__ import annotations
@@ -93,51 +96,63 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, fit_rows: int = 20
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     Rows (``vec_id``, ``embedding``, ``label``) link if their labels are equal and their
-    cosine is at least ``cosine``.  NULL labels or vectors, zero vectors, vectors with NULL
-    or non-finite components and those of an unusual length link with nothing.  Equal
-    vectors are compared once and counted as often as they occur.  The index is fitted on
-    about ``fit_rows`` vectors; all rows are indexed and searched.
+    cosine is at least ``cosine``.  NULL labels or vectors, zero vectors and vectors with
+    NULL or non-finite components link with nothing, nor do vectors of different lengths.
+    Equal vectors are compared once and counted as often as they occur.  Each index is
+    fitted on about ``fit_rows`` vectors; all rows are searched.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding", "label")
     sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     valid = rows.where(F.col("label").isNotNull() & sound & F.exists("embedding", lambda x: x != 0))
-    usual = valid.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return rows.select(
-            "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-        )
     distinct = (
-        valid.where(F.size("embedding") == usual["n"])
-        .groupBy("label", "embedding")
+        valid.groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        .withColumn("length", F.size("embedding"))
         .checkpoint()
     )
-    n = distinct.count()
-    chosen = F.pmod(F.xxhash64("id", "embedding"), F.lit(1_000_003)) < 1_000_003 * fit_rows / n
-    sample = distinct.where(chosen).select("embedding").toPandas()["embedding"]
-    if not len(sample):
-        sample = distinct.select("embedding").limit(fit_rows).toPandas()["embedding"]
-    index = fit(_units(sample), max(1, min(n // LIST_VECTORS, len(sample) // 32)))
-    shared = spark.sparkContext.broadcast(index)
-    # Two similar vectors differ by this much in their inner product with a centre; three deviations are allowed.
-    slack = 3 * np.sqrt(2 * (2 - 2 * cosine) / usual["n"])
+    lengths = distinct.groupBy("length").agg(F.count("*").alias("n"))
+    most = lengths.agg(F.max("n")).first()[0]
+    if most is None:
+        return rows.select(
+            "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
+        )
+    indexes = {}
+    for length, n in lengths.where(F.col("n") >= min(most, 2 * LIST_VECTORS)).collect():
+        alike = distinct.where(F.col("length") == length)
+        chosen = F.pmod(F.xxhash64("id", "embedding"), F.lit(1_000_003)) < 1_000_003 * fit_rows / n
+        sample = alike.where(chosen).select("embedding").toPandas()["embedding"]
+        if not len(sample):
+            sample = alike.select("embedding").limit(fit_rows).toPandas()["embedding"]
+        indexes[length] = fit(_units(sample), max(1, min(n // LIST_VECTORS, len(sample) // 32)))
+    shared = spark.sparkContext.broadcast(indexes)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = _units(batch["embedding"]) @ shared.value.centres.T
-            home = near.argmax(axis=1)
-            # The list with the lower number visits the other one, so a pair meets once.
-            visits = (near >= near.max(axis=1, keepdims=True) - slack) & (np.arange(near.shape[1]) >= home[:, None])
-            batch["home"], batch["list"] = home, [np.flatnonzero(x) for x in visits]
-            yield batch
+            for length, alike in batch.groupby("length"):
+                alike = alike.copy()
+                if length in shared.value:
+                    near = _units(alike["embedding"]) @ shared.value[length].centres.T
+                    home = near.argmax(axis=1)
+                    # Two similar vectors differ by this much in their inner product with a centre; three deviations are allowed.
+                    slack = 3 * np.sqrt(2 * (2 - 2 * cosine) / length)
+                    # The list with the lower number visits the other one, so a pair meets once.
+                    visits = (near >= near.max(axis=1, keepdims=True) - slack) & (np.arange(near.shape[1]) >= home[:, None])
+                    alike["home"], alike["list"] = home, [np.flatnonzero(x) for x in visits]
+                else:
+                    alike["home"], alike["list"] = 0, [[0]] * len(alike)
+                yield alike
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
         units, part = _units(cell["embedding"]), cell["part"].to_numpy()
         ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
         members = np.flatnonzero(cell["home"] == cell["list"])
-        _, codes, error = shared.value.code(units[members])
-        able = shared.value.estimate(units, int(cell["list"].iloc[0]), codes) + error >= cosine - 1e-9
+        index = shared.value.get(int(cell["length"].iloc[0]))
+        if index:
+            _, codes, error = index.code(units[members])
+            able = index.estimate(units, int(cell["list"].iloc[0]), codes) + error >= cosine - 1e-9
+        else:
+            able = units @ units[members].T >= cosine - 1e-9
         guest = np.ones(len(cell), bool)
         guest[members] = False
         within = cell["low"].iloc[0] == cell["high"].iloc[0]
@@ -162,8 +177,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, fit_rows: int = 20
         assign, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in distinct.schema) + ", home int, list array<int>"
     ).withColumn("list", F.explode("list"))
     found = (
-        in_cells(visits.checkpoint(), ["label", "list"], "id", CELL_VECTORS)
-        .groupBy("label", "list", "low", "high")
+        in_cells(visits.checkpoint(), ["label", "length", "list"], "id", CELL_VECTORS)
+        .groupBy("label", "length", "list", "low", "high")
         .applyInPandas(link, "id long, root long, n_links long")
         .checkpoint()
     )

@@ -2,6 +2,7 @@ from itertools import combinations
 
 import numpy as np
 
+from recobro.llm import vector_dedup
 from recobro.llm.vector_dedup import near_duplicates
 from tests.llm.text_samples import smallest_linked
 
@@ -32,6 +33,18 @@ def test_equals_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _, _ in odd)
 
 
+def test_vectors_of_every_length_are_searched(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "LIST_VECTORS", 50)  # several lists for the two longer tables, none for the last
+    draw, rows = np.random.default_rng(5), []
+    for n, length, label in ((150, 48, "a"), (100, 64, "b"), (10, 32, "a")):
+        for point in draw.normal(size=(n, length)):
+            for copy in (point, point + draw.normal(scale=0.01, size=length)):
+                rows.append((len(rows), copy.tolist(), label))
+    rows += [(len(rows), [1.0, 2.0], "b"), (len(rows) + 1, [1.0, 2.0], "b")]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(k, 1, k - k % 2) for k in range(len(rows))]
+
+
 def test_tables_without_usable_vectors(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     row = near_duplicates(spark.createDataFrame([(1, None, "a")], SCHEMA)).first()
