@@ -27,14 +27,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its five-word sequences."""
-    groups = ngram_join.near_duplicates(docs).select("doc_id", "component_id").checkpoint()
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept.select(docs.columns)
-    repeated = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return repeated.unionByName(kept.where("doc_id is null")).select(docs.columns)
+    """The document with the smallest id of each group that shares 80 % of its five-word sequences.
+
+    Ids can be missing or name several texts, so rows are told apart by a stored key.
+    """
+    path = work_root(spark, "numbered")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = ngram_join.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = members.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return rows.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,14 @@ def test_one_of_each_group_of_copies_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 5, 6] and kept.columns == [x.split()[0] for x in DOCUMENTS.split(", ")]
 
 
+def test_copies_are_told_apart_without_unique_ids(spark):
+    first, second, third = (" ".join(words(k, 40)) for k in (3, 4, 5))
+    rows = [(1, first), (1, second), (1, second + " end"), (None, third), (None, third + " end"), (7, first + " end"), (None, second)]
+    docs = spark.createDataFrame([(*x, "en", "a", 1) for x in rows], DOCUMENTS)
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in stage("near_copies")(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (1, second), (None, third)], key=str)
+
+
 def test_repeated_passages_are_cut(spark):
     passage = " ".join(words(2, 60))
     rows = [(1, f"first {passage}", "en", "a", 1), (2, f"begin {passage} finish", "en", "a", 1), (3, passage, "en", "a", 1), (4, "", None, None, 0)]
