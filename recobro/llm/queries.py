@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recobro.llm import decontamination, html_text, language_id, licenses, mixing, ngram_join, quality, repeats, vector_dedup, warc
+from recobro.llm import decontamination, html_text, language_id, licenses, mixing, ngram_join, quality, repeats, text_search, vector_dedup, vector_search, warc
 from recobro.sources.storage import read_raw, work_root
 
 QUALITY_THRESHOLD = 0.7
@@ -88,3 +88,14 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "record_type",
         warc.page_id_of("refers_to").alias("refers_to"),
     )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return text_search.rank_documents(read_raw(spark, root, "documents"), read_raw(spark, root, "benchmark"), k=10)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    found = vector_search.nearest_vectors(read_raw(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", "vec_id", "score")
