@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recobro.llm import decontamination, html_text, language_id, licenses, mixing, ngram_join, quality, repeats, text_search, vector_dedup, vector_search, warc
+from recobro.llm import decontamination, html_text, language_id, licenses, mixing, ngram_join, quality, repeats, source_audit, text_search, vector_dedup, vector_search, warc
 from recobro.sources.storage import read_raw, work_root
 
 QUALITY_THRESHOLD = 0.7
@@ -99,3 +99,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors by inner product for every twentieth vector."""
     found = vector_search.nearest_vectors(read_raw(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far sources of the same language differ in their use of terms, and which terms set them apart."""
+    return source_audit.audit_sources(read_raw(spark, root, "documents"), min_docs=30, top_terms=50)
