@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -76,19 +77,40 @@ def _boilerplate_name(names: str) -> str:
     return ""
 
 
+@dataclass(slots=True)
+class _Element:
+    """An element of the page with what it inherits from those around it; element 0 is the page."""
+
+    tag: str = ""
+    parent: int = 0
+    #: Why its text is left out (a tag or class name), and whether no element around it says the same.
+    name: str = ""
+    is_outermost: bool = False
+    #: Whether it stands in (or is) an element that is left out, never shown, beside the article, or often long.
+    left_out: bool = False
+    unseen: bool = False
+    beside: bool = False
+    long_part: bool = False
+    #: The outermost article or main element around it.
+    article: int = 0
+    #: Place among the open elements of the paragraph that the next block ends.
+    paragraph: int = -1
+
+
 class _Lines(HTMLParser):
     """Collects lines of text with the elements that they stand in and the tags around them.
 
     Text in elements that are not the article is left out, except in those numbered in ``kept``.
+    Elements are numbered in page order, so those inside an element directly follow it.  No
+    step looks at all open elements, as pages with unclosed tags can nest very deeply.
     """
 
     def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.kept = kept
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, whether its text is left out
-        self.parents: dict[int, int] = {0: 0}
-        self.tags: dict[int, str] = {0: ""}
-        self.left_out: dict[int, str] = {}  # element, its tag or class name
+        self.elements = [_Element()]
+        self.open = [0]
+        self.n_open: Counter[str] = Counter()  # open elements by tag, and by "." and name
         self.lines: list[tuple[str, int, int]] = []  # text, element, tags
         self.parts: list[str] = []
         self.n_tags = 0
@@ -98,23 +120,13 @@ class _Lines(HTMLParser):
         self.other_element = 0
         self.n_all_tags = 0
 
-    def _where(self) -> tuple[int, bool]:
-        return (self.open[-1][1], self.open[-1][2]) if self.open else (0, False)
-
-    def path(self, element: int) -> list[int]:
-        """The element and all around it, from the outside."""
-        path = [element]
-        while path[-1]:
-            path.append(self.parents[path[-1]])
-        return path[::-1]
-
     def end_line(self) -> None:
         text = WHITE_SPACE.sub(" ", "".join(self.parts)).strip()
         other = WHITE_SPACE.sub(" ", "".join(self.other_parts)).strip()
         self.parts, self.other_parts = [], []
         if text:
-            self.lines.append((text, self._where()[0], self.n_tags))
-            self.all_lines.append((len(text), self._where()[0], self.n_all_tags))
+            self.lines.append((text, self.open[-1], self.n_tags))
+            self.all_lines.append((len(text), self.open[-1], self.n_all_tags))
             self.n_tags = 0
         if other:
             self.all_lines.append((len(other), self.other_element, self.n_all_tags))
@@ -128,34 +140,42 @@ class _Lines(HTMLParser):
         self.n_all_tags += 1
         if tag in VOID_TAGS:
             return
-        if tag in BLOCK_TAGS:
-            self._end_paragraph()
-        for closed in IMPLIED_ENDS.get(tag, ()):
-            if self.open and self.open[-1][0] == closed:
-                self.open.pop()
-        parent, left_out = self._where()
-        number = len(self.tags)
-        self.parents[number], self.tags[number] = parent, tag
-        name = "" if number in self.kept else self._boilerplate(tag, attrs)
-        if name:
-            self.left_out[number] = name
-        self.open.append((tag, number, left_out or bool(name)))
-
-    def _end_paragraph(self) -> None:
-        """A block ends an open paragraph with all that is still open inside it."""
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == "p":
-                del self.open[depth:]
-                return
-            if self.open[depth][0] in BLOCK_TAGS:
-                return
-
-    def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        if tag in BLOCK_TAGS and self.elements[self.open[-1]].paragraph > 0:
+            self._close(self.elements[self.open[-1]].paragraph)
+        while self.elements[self.open[-1]].tag in IMPLIED_ENDS.get(tag, ()):
+            self._close(len(self.open) - 1)
+        number, around = len(self.elements), self.elements[self.open[-1]]
+        name = "" if number in self.kept else self._boilerplate(tag, attrs, bool(around.article))
+        paragraph = len(self.open) if tag == "p" else -1 if tag in BLOCK_TAGS else around.paragraph
+        self.elements.append(
+            _Element(
+                tag,
+                self.open[-1],
+                name,
+                bool(name) and not self.n_open[f".{name}"],
+                around.left_out or bool(name),
+                around.unseen or tag in SKIPPED_TAGS,
+                around.beside or name in SIDE_TAGS,
+                around.long_part or bool(name and LONG_PARTS.search(name)),
+                around.article or (number if tag in ("article", "main") else 0),
+                paragraph,
+            )
+        )
+        self.open.append(number)
+        self.n_open.update((tag, f".{name}"))
+
+    def _close(self, depth: int) -> None:
+        """End the open element at this place and all inside it."""
+        for number in self.open[depth:]:
+            self.n_open.subtract((self.elements[number].tag, f".{self.elements[number].name}"))
+        del self.open[depth:]
+
+    def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> str:
         """What marks an element as something other than the article, or nothing."""
         if tag in SKIPPED_TAGS or tag in SIDE_TAGS or tag in ("form", "dialog"):
             return tag
         if tag == "header":  # an article's own header holds its headline
-            return "" if any(t in ("article", "main") for t, _, _ in self.open) else tag
+            return "" if in_article else tag
         if tag in ("html", "body", "main", "article"):
             return ""
         named = dict(attrs)
@@ -168,18 +188,28 @@ class _Lines(HTMLParser):
             self.end_line()
         self.n_tags += 1
         self.n_all_tags += 1
-        depth = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
-        if depth is not None:
-            del self.open[depth:]
+        if self.n_open[tag] > 0:
+            depth = len(self.open) - 1
+            while self.elements[self.open[depth]].tag != tag:
+                depth -= 1
+            self._close(depth)
 
     def handle_data(self, data: str) -> None:
-        if not self._where()[1]:
+        element = self.elements[self.open[-1]]
+        if not element.left_out:
             self.parts.append(data)
         elif not data.isspace():
             self.n_tags = 0
-            if not any(tag in SKIPPED_TAGS for tag, _, _ in self.open):
+            if not element.unseen:
                 self.other_parts.append(data)
-                self.other_element = self._where()[0]
+                self.other_element = self.open[-1]
+
+    def sums(self, sizes: dict[int, int]) -> list[int]:
+        """For each element, the sum of ``sizes`` over itself and all elements inside it."""
+        total = [sizes.get(e, 0) for e in range(len(self.elements))]
+        for e in range(len(total) - 1, 0, -1):
+            total[self.elements[e].parent] += total[e]
+        return total
 
 
 def _content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -209,26 +239,31 @@ def _article_holders(page: _Lines) -> frozenset[int]:
     if len(page.all_lines) == len(page.lines):
         return frozenset()
     content = _content_lines(np.array([x[0] for x in page.all_lines]), np.array([x[2] for x in page.all_lines]))
-    by_name, by_article = Counter(), Counter()
+    sizes, by_name, by_article = Counter(), Counter(), Counter()
     total = shown = 0
-    for (length, element, _), chosen in zip(page.all_lines, content):
+    for (length, number, _), chosen in zip(page.all_lines, content):
         if not chosen:
             continue
-        path = page.path(element)
-        names = {page.left_out[e] for e in path if e in page.left_out}
-        article = next((e for e in path if page.tags[e] in ("article", "main")), 0)
-        by_article[article] += length
-        if names.isdisjoint(SIDE_TAGS):
+        element = page.elements[number]
+        by_article[element.article] += length
+        if not element.beside:
             total += length
-            shown += 0 if names else length
-            by_name.update(dict.fromkeys(names, length))
+            shown += 0 if element.left_out else length
+            sizes[number] += length
+    for element, size in zip(page.elements, page.sums(sizes)):
+        if element.is_outermost:
+            by_name[element.name] += size
     main_names = {n for n, size in by_name.items() if size > total * (0.9 if LONG_PARTS.search(n) else 0.5)}
-    holders = {e for e, name in page.left_out.items() if name in main_names}
+    holders = {e for e, element in enumerate(page.elements) if element.name in main_names}
+    seen = {0}
     for article, size in by_article.items():
-        around = [e for e in page.path(article)[:-1] if e in page.left_out]
-        is_part = any(LONG_PARTS.search(page.left_out[e]) for e in around)
-        if page.tags[article] == "main" or (size > shown and not is_part):
-            holders.update(around)
+        around = page.elements[article].parent
+        if page.elements[article].tag == "main" or (size > shown and not page.elements[around].long_part):
+            while around not in seen:
+                seen.add(around)
+                if page.elements[around].name:
+                    holders.add(around)
+                around = page.elements[around].parent
     return frozenset(holders)
 
 
@@ -248,25 +283,22 @@ def main_text(html: str | None) -> str:
         return ""
     content = _content_lines(np.array([len(x[0]) for x in shown]), np.array([x[2] for x in shown]))
 
-    paths = [page.path(x[1]) for x in shown]
     # An article or main element that holds clustered content is the region; else the smallest element with all of it.
-    weights: dict[int, int] = {}
-    for path, line, chosen in zip(paths, shown, content):
-        for element in path if chosen else ():
-            if page.tags[element] in ("article", "main"):
-                weights[element] = weights.get(element, 0) + len(line[0])
-                break
+    weights, chosen_lines = Counter(), Counter()
+    for (text, number, _), chosen in zip(shown, content):
+        if chosen:
+            chosen_lines[number] += 1
+            weights[page.elements[number].article] += len(text)
+    del weights[0]
     if weights:
         region = max(weights, key=lambda e: (weights[e], -e))
     else:
-        region = 0
-        for level in zip(*(p for p, chosen in zip(paths, content) if chosen)):
-            if len(set(level)) > 1:
-                break
-            region = level[0]
-        while region and page.tags[region] in ("p", "h1", "h2", "h3", "h4", "li", "b", "i", "span", "a", "em", "strong"):
-            region = page.parents[region]
-    return " ".join(line[0] for path, line in zip(paths, shown) if region in path)
+        every = chosen_lines.total()
+        region = max(e for e, n in enumerate(page.sums(chosen_lines)) if n == every)
+        while region and page.elements[region].tag in ("p", "h1", "h2", "h3", "h4", "li", "b", "i", "span", "a", "em", "strong"):
+            region = page.elements[region].parent
+    end = region + page.sums(dict.fromkeys(range(len(page.elements)), 1))[region]
+    return " ".join(text for text, number, _ in shown if region <= number < end)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from recobro.llm.html_text import extract_main_text, main_text
@@ -42,6 +44,21 @@ def test_layout_names_do_not_hide_the_article(html):
     assert main_text(html) == TEXT
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div>word " * 100_000,
+        "<b>word " * 50_000 + "<div>word</div></i>" * 20_000,
+        "<div class=ad>word " * 50_000 + "<header>word</header>" * 10_000,
+        f"<article>{STORY}</article>" + "".join(f"<div class='ad ad-{k}'>word" for k in range(50_000)),
+    ],
+)
+def test_unclosed_tags_are_read_in_linear_time(html):
+    start = time.process_time()
+    assert main_text(html)
+    assert time.process_time() - start < 20
+
+
 def test_every_row_comes_back(spark):
     long_text = " ".join([FIRST] * 3000)
     rows = [(1, "u", f"<p>{long_text}</p>", "x"), (1, "u", None, "x"), (None, None, "<p>a</p>", None)]
