@@ -101,7 +101,8 @@ def mix_sources(
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are kept, and one
     that has the name of a result column is replaced.  ``copies`` says how often the
     mix repeats the document (0 leaves it out) and ``taken`` is ``copies * size``.
-    NULL sources form one source of their own.  Empty and NULL texts have size 0.
+    NULL sources form one source of their own.  Empty and NULL texts have size 0; they are
+    repeated like others, but never beyond ``max_epochs``.
     Rows that repeat another row entirely are taken or left together.
     """
     checkpoint_root(docs.sparkSession)
@@ -133,7 +134,7 @@ def mix_sources(
     end = F.when(is_large, F.col("large_end")).otherwise(F.col("end"))
     return (
         _with(sized, ends)
-        .withColumn("copies", F.col("whole") + F.coalesce((F.col("key") <= end).cast("long"), F.lit(0)))
+        .withColumn("copies", F.col("whole") + F.when((F.col("fraction") > 0) & (F.col("key") <= end), 1).otherwise(0))
         .withColumn("taken", F.col("copies") * F.col("size"))
         .select(*[F.col(f"`in_{c}`").alias(c) for c in kept], *RESULT)
     )

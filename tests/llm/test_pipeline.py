@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.text_samples import DOCUMENTS, words
 
@@ -29,6 +31,51 @@ def test_repeated_passages_are_cut(spark):
     assert kept[2].text == "begin finish" and kept[2].n_chars == len(kept[2].text)
 
 
+@pytest.fixture(scope="module")
+def inputs(spark, tmp_path_factory):
+    """A folder with small made-up labels and benchmark items, and documents whose columns have names that stages use."""
+    folder = str(tmp_path_factory.mktemp("inputs"))
+    good = [" ".join(words(100 + k, 60)).capitalize() + "." for k in range(80)]
+    bad = ["!! $$ 12 %% " * (5 + k % 9) for k in range(80)]
+    labels = [(k, int(k < 80)) for k in range(160)] + [(1000, None), (2000, 1)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    item = " ".join(words(7, 30))
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(k, x, "en", f"s{k % 3}") for k, x in enumerate(good + bad)]
+    rows += [(200, f"{good[3]} {item} {good[4]}", "en", "s1"), (201, None, None, None), (201, "", None, None)]
+    names = "score", "copy", "size", "target", "copies", "taken", "row", "key", "group", "row_key"
+    docs = spark.createDataFrame([(*x, len(x[1] or ""), *range(len(names))) for x in rows], f"{DOCUMENTS}, " + ", ".join(f"{n} long" for n in names))
+    return folder, docs
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_stages_keep_columns_of_any_name(spark, inputs, name):
+    folder, docs = inputs
+    kept = stage(name)(spark, docs, folder)
+    assert kept.columns == docs.columns + ["copy_2"] * (name == "source_mix")
+    assert all(tuple(r)[5:15] == tuple(range(10)) for r in kept.collect())
+    assert stage(name)(spark, docs.limit(0), folder).count() == 0
+
+
+def test_poor_texts_go(spark, inputs):
+    folder, docs = inputs
+    kept = {r.doc_id for r in stage("quality")(spark, docs, folder).collect()}
+    assert kept >= set(range(80)) and not kept & set(range(80, 160))
+
+
+def test_texts_with_benchmark_items_go(spark, inputs):
+    folder, docs = inputs
+    kept = [r.doc_id for r in stage("benchmark_leaks")(spark, docs, folder).collect()]
+    assert sorted(kept) == [*range(160), 201, 201]
+
+
+def test_mix_repeats_documents_up_to_two_times(spark, inputs):
+    folder, docs = inputs
+    mixed = stage("source_mix")(spark, docs, folder)
+    assert mixed.agg({"copy_2": "max"}).first()[0] == 2
+    assert mixed.groupBy("doc_id", "text", "copy_2").count().where("count > 1").isEmpty()
+
+
 def test_whole_run(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     mixed = corpus_pipeline.run(spark, root)
