@@ -2,8 +2,9 @@
 
 A bounded sample gives coarse centres and, for what is left after subtracting the
 nearest centre, a codebook for each of several subspaces.  Every vector belongs to the
-list of its nearest centre and probes all lists whose centre is about as near, so that a
-similar vector on the other side of a border is met.  In a list, inner products are
+list of its nearest centre and probes all lists in which a similar vector may lie: one
+list after another has its own limit, which follows from the directions in which the
+sample's vectors differ from their centres.  In a list, inner products are
 estimated from lookup tables and codes.  Each code's own error bounds the estimate, so
 only pairs that can reach the threshold are left for the exact cosine.
 
@@ -31,16 +32,29 @@ CELL_VECTORS = 1500
 #: A list is meant to hold about this many vectors.
 LIST_VECTORS = 2000
 MATRIX_PAIRS = 200_000
+#: Similar vectors are taken to differ by up to this many standard deviations in any direction.
+DEVIATIONS = 3.0
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Coarse centres (rows) and a codebook for each subspace; ``edges`` bound the subspaces."""
+    """Coarse centres (rows) and a codebook for each subspace; ``edges`` bound the subspaces.
+
+    ``spread`` tells for each two centres how far apart a pair of similar vectors can be in
+    the direction from one to the other, as a share of their whole distance.
+    """
 
     centres: np.ndarray
+    spread: np.ndarray
     edges: list[int]
     codebooks: list[np.ndarray]
 
+    def visits(self, units: np.ndarray, home: np.ndarray, cosine: float) -> np.ndarray:
+        """Which lists (columns) may hold a vector that is at least that similar to a vector (row) of list ``home``."""
+        near = units @ self.centres.T
+        lead = near[np.arange(len(units)), home][:, None] - near
+        return lead <= np.sqrt(2 - 2 * cosine) * self.spread[home] + 1e-9
+
     def code(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Nearest list, codes and length of the quantisation error of unit vectors."""
         home = (vectors @ self.centres.T).argmax(axis=1)
@@ -82,8 +96,13 @@ def fit(units: np.ndarray, n_lists: int, seed: int = 11) -> VectorIndex:
     centres = k_means(units, n_lists, seed)
     centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
     rest = units - centres[(units @ centres.T).argmax(axis=1)]
+    # Variance of what is left along the line between two centres; no difference exceeds the line's length.
+    inner, turned = centres @ centres.T, rest @ centres.T
+    variance = turned.T @ turned / max((rest**2).sum(), 1e-12)
+    across = [np.sqrt(np.maximum(np.add.outer(np.diag(x), np.diag(x)) - 2 * x, 0)) for x in (inner, variance)]
+    spread = np.minimum(across[0], DEVIATIONS * across[1])
     edges = np.linspace(0, units.shape[1], min(SUBSPACES, units.shape[1]) + 1).astype(int).tolist()
-    return VectorIndex(centres, edges, [k_means(rest[:, a:b], CODES, seed) for a, b in zip(edges, edges[1:])])
+    return VectorIndex(centres, spread, edges, [k_means(rest[:, a:b], CODES, seed) for a, b in zip(edges, edges[1:])])
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -132,12 +151,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, fit_rows: int = 20
             for length, alike in batch.groupby("length"):
                 alike = alike.copy()
                 if length in shared.value:
-                    near = _units(alike["embedding"]) @ shared.value[length].centres.T
-                    home = near.argmax(axis=1)
-                    # Two similar vectors differ by this much in their inner product with a centre; three deviations are allowed.
-                    slack = 3 * np.sqrt(2 * (2 - 2 * cosine) / length)
+                    index, units = shared.value[length], _units(alike["embedding"])
+                    home = (units @ index.centres.T).argmax(axis=1)
                     # The list with the lower number visits the other one, so a pair meets once.
-                    visits = (near >= near.max(axis=1, keepdims=True) - slack) & (np.arange(near.shape[1]) >= home[:, None])
+                    visits = index.visits(units, home, cosine) & (np.arange(len(index.centres)) >= home[:, None])
                     alike["home"], alike["list"] = home, [np.flatnonzero(x) for x in visits]
                 else:
                     alike["home"], alike["list"] = 0, [[0]] * len(alike)

@@ -1,6 +1,7 @@
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from recobro.llm import vector_dedup
 from recobro.llm.vector_dedup import near_duplicates
@@ -33,6 +34,28 @@ def test_equals_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _, _ in odd)
 
 
+@pytest.mark.parametrize(("length", "directions"), [(64, 64), (64, 8), (384, 16), (768, 12), (1024, 8)])
+def test_similar_vectors_meet_in_a_list(length, directions):
+    """Vectors that use few of their directions, each with a made-up neighbour at a cosine of about 0.95."""
+    draw = np.random.default_rng(6)
+    base = np.linalg.qr(draw.normal(size=(length, directions)))[0].T
+    points = draw.normal(size=(8000, directions))
+    near = points + 0.33 * draw.normal(size=points.shape)
+    units, others = (x @ base / np.linalg.norm(x, axis=1, keepdims=True) for x in (points, near))
+    similar = (units * others).sum(axis=1) >= 0.93
+    units, others = units[similar], others[similar]
+    index = vector_dedup.fit(np.concatenate([units, others]), 20)
+    homes = [(x @ index.centres.T).argmax(axis=1) for x in (units, others)]
+    each = np.arange(len(units))
+    # The vector of the list with the lower number does the visiting.
+    meets = np.where(
+        homes[0] <= homes[1],
+        index.visits(units, homes[0], 0.93)[each, homes[1]],
+        index.visits(others, homes[1], 0.93)[each, homes[0]],
+    )
+    assert len(each) > 3000 and meets.mean() > 0.98
+
+
 def test_vectors_of_every_length_are_searched(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "LIST_VECTORS", 50)  # several lists for the two longer tables, none for the last
     draw, rows = np.random.default_rng(5), []
