@@ -19,26 +19,40 @@ from recobro.sources.storage import read_raw, work_root
 PASSAGE_BYTES = 150
 
 
+def _nested(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of ``docs`` beside a struct ``row`` of all, so that a step can add columns of any name."""
+    return docs.select(*columns, F.struct("*").alias("row"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules, learned from the labelled ones, do not reject."""
+    """Documents that the quality rules, learned from the labelled ones, do not reject.
+
+    NULL and empty texts are judged as texts without words; labels without a document are ignored.
+    """
     labels = read_raw(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = quality.score_quality(docs, quality.fit(docs, labels))
-    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select(docs.columns)
+    scored = quality.score_quality(_nested(docs, "text"), quality.fit(docs, labels))
+    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its five-word sequences.
 
-    Ids can be missing or name several texts, so rows are told apart by a stored key.
+    Ids can be missing or name several texts, so rows are told apart by a hash of id and text.
+    Rows that are equal in both are one document.  Texts without words all stay.
     """
-    path = work_root(spark, "numbered")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    groups = ngram_join.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
-    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = members.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
-    return rows.join(first, "row_key", "left_semi").select(docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    groups = ngram_join.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    groups = groups.groupBy(F.col("doc_id").alias("key")).agg(F.first("component_id").alias("group"))
+    ids = docs.groupBy(key.alias("key")).agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = groups.join(ids, "key").groupBy("group").agg(F.min_by(F.struct("key", "n"), order).alias("first"))
+    first = first.select(F.col("first.key").alias("key"), "first.n").checkpoint()
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    kept = keyed.join(first.where("n = 1"), "key", "left_semi")
+    repeated = first.where("n > 1")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,16 +64,20 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item; NULL and empty texts contain none."""
     leaks = decontamination.contained_items(F.col("text"), read_raw(spark, sf_dir, "benchmark"))
     return docs.where(F.size(leaks) == 0)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's target asks for, numbered by ``copy``."""
-    mixed = mixing.mix_sources(docs, MIX_WEIGHTS).where("copies > 0")
-    copies = F.sequence(F.lit(1), F.col("copies").cast("int"))
-    return mixed.withColumn("copy", F.explode(copies)).select(*docs.columns, "copy")
+    """The training mix: each document as often as its source's target asks for.
+
+    A column ``copy`` numbers the repetitions from 1; if there is one already, the number is
+    in ``copy_2``.  Documents without a source are a source of their own.
+    """
+    mixed = mixing.mix_sources(_nested(docs, "doc_id", "text", "source"), MIX_WEIGHTS).where("copies > 0")
+    number = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return mixed.select("row.*", number.alias("copy_2" if "copy" in docs.columns else "copy"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
