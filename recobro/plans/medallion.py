@@ -17,6 +17,7 @@ Design choices for large inputs:
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import InheritableThread
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from recobro.operators.kpis import kpi_cliente, kpi_deuda_categoria
 from recobro.operators.silver import clean_audited, promote_generic
 from recobro.sources.catalog import ensure_database, materialize_bi_table, register_external_table
+from recobro.sources.csv import land_csv_folder, read_csv_typed
 from recobro.sources.storage import layer_path, raw_path, read_table, require_paths, stored_path, write_parquet
-from recobro.specs import GENERIC_TABLES, SILVER_SPECS
+from recobro.specs import GENERIC_TABLES, RAW_SCHEMAS, SILVER_SPECS
 
 log = logging.getLogger("recobro")
 
@@ -42,11 +44,17 @@ def _log_audit(table: str, before: dict, after: dict, audited: tuple[str, ...])
             log.warning("silver %s: %d NULL %s before the key filter, %d after", table, nb, c, na)
 
 
-def write_silver_table(spark: SparkSession, raw_root: str, lake_root: str, table: str) -> dict:
+def read_extract(spark: SparkSession, raw_root: str, table: str, file_format: str) -> DataFrame:
+    """One raw extract: ``<table>.parquet``, or a headed ``<table>.csv`` bound to the declared schema by position."""
+    path = raw_path(raw_root, table, file_format)
+    require_paths(spark, [path])
+    return read_csv_typed(spark, path, RAW_SCHEMAS[table]) if file_format == "csv" else spark.read.parquet(path)
+
+
+def write_silver_table(spark: SparkSession, raw_root: str, lake_root: str, table: str, file_format: str = "parquet") -> dict:
     """Clean one raw extract, write it to ``silver/<table>`` and return its audit."""
     spec = SILVER_SPECS[table]
-    require_paths(spark, [raw_path(raw_root, table)])
-    raw = spark.read.parquet(raw_path(raw_root, table))
+    raw = read_extract(spark, raw_root, table, file_format)
     silver, before, after = clean_audited(raw, spec)
     write_parquet(silver, layer_path(lake_root, "silver", table))
     b, a = before.get, after.get
@@ -83,10 +91,12 @@ def run_concurrently(tasks: dict):
     return {name: results[name] for name in tasks}
 
 
-def silver_typed_refresh_run(spark: SparkSession, raw_root: str, lake_root: str) -> list[dict]:
+def silver_typed_refresh_run(spark: SparkSession, raw_root: str, lake_root: str, file_format: str = "parquet") -> list[dict]:
     """Clean and write all six typed Silver tables; fail naming the path if any input is missing."""
-    require_paths(spark, [raw_path(raw_root, t) for t in SILVER_TABLES])
-    done = run_concurrently({t: (lambda t=t: write_silver_table(spark, raw_root, lake_root, t)) for t in SILVER_TABLES})
+    require_paths(spark, [raw_path(raw_root, t, file_format) for t in SILVER_TABLES])
+    done = run_concurrently(
+        {t: (lambda t=t: write_silver_table(spark, raw_root, lake_root, t, file_format)) for t in SILVER_TABLES}
+    )
     return [done[t] for t in SILVER_TABLES]
 
 
@@ -147,9 +157,14 @@ def gold_publish_bi_run(spark: SparkSession, lake_root: str, database: str) -> d
     )
 
 
-def medallion_full_refresh_run(spark: SparkSession, raw_root: str, lake_root: str, database: str) -> DataFrame:
-    """Full refresh from raw extracts to BI tables; returns (layer, table_name, n_rows) per written table."""
-    audits = silver_typed_refresh_run(spark, raw_root, lake_root)
+def medallion_full_refresh_run(
+    spark: SparkSession, raw_root: str, lake_root: str, database: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Full refresh from raw extracts to BI tables; returns (layer, table_name, n_rows) per written table.
+
+    ``file_format`` is ``parquet`` or ``csv``; from there on, both give the same tables.
+    """
+    audits = silver_typed_refresh_run(spark, raw_root, lake_root, file_format)
     gold = gold_kpi_refresh_run(spark, lake_root)
     bi = gold_publish_bi_run(spark, lake_root, database)
     rows = [("silver", a["table_name"], a["after"]["rows"]) for a in audits]
@@ -158,6 +173,24 @@ def medallion_full_refresh_run(spark: SparkSession, raw_root: str, lake_root: st
     return spark.createDataFrame(rows, "layer string, table_name string, n_rows bigint")
 
 
+def silver_column_profile(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rows, filled cells and exact distinct values of every column of the stored Silver tables."""
+    frames = []
+    for table in SILVER_TABLES:
+        stored = read_table(spark, layer_path(lake_root, "silver", table))
+        columns = [
+            F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n_filled"), F.count_distinct(c).alias("n_distinct"))
+            for c in stored.columns
+        ]
+        measured = stored.agg(F.count("*").alias("n_rows"), F.array(*columns).alias("columns"))
+        frames.append(
+            measured.select(F.lit(table).alias("table_name"), "n_rows", F.inline("columns")).select(
+                "table_name", "column_name", "n_rows", "n_filled", "n_distinct"
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
 def silver_generic_refresh_run(spark: SparkSession, bronze_root: str, silver_root: str, tables=GENERIC_TABLES) -> DataFrame:
     """Schema-free promotion of each table in order; stops at the first failing table.
 
@@ -178,6 +211,39 @@ def silver_generic_refresh_run(spark: SparkSession, bronze_root: str, silver_roo
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
+GENERIC_LAYER = "silver_generic"
+
+
+def promote_bronze_run(spark: SparkSession, lake_root: str, tables=GENERIC_TABLES) -> DataFrame:
+    """Promote landed Bronze tables to the de-duplicated Silver layer of the same lake, apart from typed Silver."""
+    return silver_generic_refresh_run(spark, layer_path(lake_root, "bronze", ""), layer_path(lake_root, GENERIC_LAYER, ""), tables)
+
+
+def promotion_check(spark: SparkSession, lake_root: str, tables=GENERIC_TABLES) -> DataFrame:
+    """Columns and rows of each stored Bronze table and rows of its promoted copy, as read back from the lake."""
+    paths = {t: [layer_path(lake_root, layer, t) for layer in ("bronze", GENERIC_LAYER)] for t in tables}
+    require_paths(spark, [p for pair in paths.values() for p in pair])
+    rows = []
+    for t, (bronze, silver) in paths.items():
+        stored = spark.read.parquet(bronze)
+        rows.append((t, len(stored.columns), stored.count(), spark.read.parquet(silver).count()))
+    return spark.createDataFrame(rows, "table_name string, n_columns bigint, bronze_rows bigint, silver_rows bigint")
+
+
+def raw_folder_to_silver_run(
+    spark: SparkSession, raw_folder: str, lake_root: str, multi_line: bool = True, tables=GENERIC_TABLES
+) -> DataFrame:
+    """Land a folder of CSV files as Bronze, promote them to de-duplicated Silver and check what was stored.
+
+    Each stage reads only what the one before has stored, so it can also be run alone:
+    ``land_csv_folder``, ``promote_bronze_run`` and ``promotion_check``.
+    """
+    require_paths(spark, [raw_path(raw_folder, t, "csv") for t in tables])
+    land_csv_folder(spark, raw_folder, lake_root, multi_line)
+    promote_bronze_run(spark, lake_root, tables)
+    return promotion_check(spark, lake_root, tables)
+
+
 QUARANTINE_REASONS = (
     "null_key",
     "unknown_customer",

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from recobro.operators import aggregates, approx, attribution, balances, components, customers, history, kpis, models, quality, reports
 from recobro.operators.silver import drop_duplicate_rows
-from recobro.plans import medallion
+from recobro.plans import incremental, medallion
 from recobro.plans.common import raw, silver, silver_distinct
 from recobro.sources.storage import layer_path, work_root
-from recobro.specs import EVENT_DATE, SILVER_SPECS, TABLE_KEY
+from recobro.specs import EVENT_DATE, LOAD_TIME, SILVER_SPECS, TABLE_KEY
 from recobro.streaming import streams
 
 # ---------------------------------------------------------------- Silver tables
@@ -76,6 +76,16 @@ def kpi_cliente(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def gold_incremental_refresh(spark: SparkSession, raw_root: str, split: str = "2025-01-01") -> DataFrame:
+    """kpi_cliente after two loads: the extracts delivered before ``split`` (UTC), then the rest."""
+    lake = work_root(spark, "gold_incremental")
+    before = F.col(LOAD_TIME) < F.to_timestamp(F.lit(f"{split}T00:00:00Z"))
+    for load, delivered in (("hasta", before), ("desde", ~before)):
+        rows = {t: raw(spark, raw_root, t).where(delivered) for t in incremental.TABLES}
+        incremental.apply_load(spark, lake, f"{load}-{split}", rows)
+    return incremental.read_kpi_cliente(spark, lake)
+
+
 def kpi_deuda_categoria(spark: SparkSession, raw_root: str) -> DataFrame:
     """Second Gold table: debt exposure per product category, written to Gold."""
     lake = work_root(spark, "kpi_deuda_categoria")

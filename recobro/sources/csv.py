@@ -2,9 +2,8 @@
 
 Typed reads bind a declared schema to the columns by position; the header row
 is skipped, not matched.  A cell that does not parse as its type becomes NULL,
-short rows are padded with NULL and extra cells are dropped.  An unquoted empty
-cell is NULL while a quoted ``""`` stays an empty string, so text written from
-a table reads back unchanged.
+short rows are padded with NULL and extra cells are dropped.  An empty cell is
+NULL, quoted or not; any other text is kept exactly.
 
 Type inference reads every cell as text and decides each column's type in one
 aggregation pass: ``bigint`` when every value is an integer, ``double`` when
@@ -19,7 +18,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from recobro.sources.storage import layer_path, require_paths, write_parquet
 
@@ -28,10 +27,6 @@ log = logging.getLogger("recobro")
 # Cell texts read as missing values, besides the empty cell.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "null", "NaN", "nan")
 
-# An unquoted empty cell is NULL; this control character stands in as Spark's
-# null marker so that a quoted "" is kept as an empty string.
-_NULL_MARKER = "\u0000"
-
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -44,16 +39,18 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_lin
     in one task.
     """
     require_paths(spark, [path])
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
-        .option("nullValue", _NULL_MARKER)
         .option("multiLine", multi_line)
         .csv(path)
     )
+    # Spark reads a quoted empty cell as an empty string.
+    text = {f.name: F.nullif(F.col(f"`{f.name}`"), F.lit("")) for f in schema if f.dataType == StringType()}
+    return rows.withColumns(text)
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -63,7 +60,6 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
         .option("inferSchema", False)
         .option("multiLine", multi_line)
         .option("escape", '"')
-        .option("nullValue", _NULL_MARKER)
         .csv(path)
     )
 
@@ -123,10 +119,10 @@ def apply_types(text: DataFrame, types: dict[str, str]) -> DataFrame:
     return text.select(*cols)
 
 
-def infer_csv_schema(spark: SparkSession, path: str, table_name: str) -> DataFrame:
+def infer_csv_schema(spark: SparkSession, path: str, table_name: str, multi_line: bool = True) -> DataFrame:
     """One row per column of a headed CSV with its inferred type."""
     require_paths(spark, [path])
-    types = infer_types(read_csv_text(spark, path))
+    types = infer_types(read_csv_text(spark, path, multi_line))
     rows = [(table_name, c, t) for c, t in types.items()]
     return spark.createDataFrame(rows, "table_name string, column_name string, inferred_type string")
 
@@ -146,9 +142,11 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int
     return sorted(out)
 
 
-def land_csv_file(spark: SparkSession, path: str, bronze_root: str, table: str) -> tuple[int, int] | None:
+def land_csv_file(
+    spark: SparkSession, path: str, bronze_root: str, table: str, multi_line: bool = True
+) -> tuple[int, int] | None:
     """Land one CSV as ``bronze/<table>`` Parquet with inferred types; None when it has no data rows."""
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, multi_line)
     if not text.columns or text.isEmpty():
         log.info("bronze landing: %s has no data rows; skipped", path)
         return None
@@ -160,12 +158,13 @@ def land_csv_file(spark: SparkSession, path: str, bronze_root: str, table: str)
     return n_rows, len(typed.columns)
 
 
-def land_csv_folder(spark: SparkSession, raw_folder: str, lake_root: str) -> DataFrame:
+def land_csv_folder(spark: SparkSession, raw_folder: str, lake_root: str, multi_line: bool = True) -> DataFrame:
     """Land every ``*.csv`` directly in ``raw_folder`` as a Bronze table named after the file.
 
     Files without data rows (header-only or zero bytes) are skipped and logged;
     any other read error fails the job.  A missing folder is logged and gives
-    no rows.
+    no rows.  Without ``multi_line``, large files are read by many tasks, but
+    quoted fields must not hold line breaks.
     """
     schema = "table_name string, n_rows bigint, n_columns bigint"
     files = list_csv_files(spark, raw_folder)
@@ -177,7 +176,7 @@ def land_csv_folder(spark: SparkSession, raw_folder: str, lake_root: str) -> Dat
         if size == 0:
             log.info("bronze landing: %s is empty; skipped", path)
             continue
-        landed = land_csv_file(spark, path, lake_root, table)
+        landed = land_csv_file(spark, path, lake_root, table, multi_line)
         if landed:
             rows.append((table, *landed))
     return spark.createDataFrame(rows, schema)

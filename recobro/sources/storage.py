@@ -36,8 +36,8 @@ def require_paths(spark: SparkSession, paths: list[str]) -> None:
         raise FileNotFoundError(f"input not found: {', '.join(missing)}")
 
 
-def raw_path(raw_root: str, table: str) -> str:
-    return f"{raw_root.rstrip('/')}/{table}.parquet"
+def raw_path(raw_root: str, table: str, file_format: str = "parquet") -> str:
+    return f"{raw_root.rstrip('/')}/{table}.{file_format}"
 
 
 def layer_path(lake_root: str, layer: str, table: str) -> str:
