@@ -12,7 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from recobro.operators import aggregates, approx, attribution, balances, components, customers, history, kpis, models, quality, reports
+from recobro.operators import (
+    agents,
+    aggregates,
+    approx,
+    attribution,
+    balances,
+    components,
+    customers,
+    history,
+    households,
+    installments,
+    kpis,
+    models,
+    quality,
+    reports,
+    status_changes,
+)
 from recobro.operators.silver import drop_duplicate_rows
 from recobro.plans import incremental, medallion
 from recobro.plans.common import raw, silver, silver_distinct
@@ -588,3 +604,38 @@ def stream_windowed_collections_watermark(spark: SparkSession, raw_root: str) ->
     target, checkpoint = _stream_paths(spark, "stream_windowed")
     streams.stream_windowed_collections(spark, raw_root, target, checkpoint, file_glob="pagos.parquet")
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- Status changes, installments, households, agents
+
+
+def debt_status_migration(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Monthly matrix of debts by their status before and after, the basis of roll rates."""
+    return status_changes.monthly_migration(raw(spark, raw_root, "estados_deuda"))
+
+
+def cure_rate_by_segment(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Share of past-due debts paid or current again within 90 days, per customer segment and month."""
+    segments = customer_segments_kmeans(spark, raw_root).checkpoint()
+    return status_changes.cure_rate_by_segment(raw(spark, raw_root, "estados_deuda"), segments)
+
+
+def installment_compliance(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Whether each installment of a promise to pay was met in time."""
+    return installments.installment_compliance(
+        silver_distinct(spark, raw_root, "promesas_pago"),
+        raw(spark, raw_root, "cuotas_promesa"),
+        silver_distinct(spark, raw_root, "pagos"),
+    )
+
+
+def household_exposure(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Contact data, exposure and main debtor of each household of linked customers."""
+    return households.household_exposure(raw(spark, raw_root, "clientes"), kpi_cliente_dedup(spark, raw_root))
+
+
+def agent_productivity(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Contacts made and promises obtained per collection agent."""
+    return agents.agent_productivity(
+        raw(spark, raw_root, "gestores"), silver(spark, raw_root, "gestiones_cobranza"), raw(spark, raw_root, "gestiones_gestor")
+    )

@@ -558,3 +558,38 @@ m AS (SELECT b.*, g.fecha_gestion, g.canal,
 SELECT promesa_id, customer_id, fecha_promesa, fecha_gestion AS siguiente_gestion, canal,
   CAST(date_diff('day', fecha_promesa + 7, fecha_gestion) AS INTEGER) AS dias_sin_gestion
 FROM m WHERE k = 1"""
+
+
+STATUS_ROWS = f"""SELECT debt_id, customer_id, {label_rule('estado')} AS estado, {date_rule('fecha_estado')} AS fecha, fecha_carga
+FROM estados_deuda"""
+
+DEBT_STATUS_MIGRATION_SQL = f"""WITH e AS (SELECT * FROM ({STATUS_ROWS}) WHERE debt_id IS NOT NULL AND estado IS NOT NULL AND fecha IS NOT NULL),
+m AS (SELECT DISTINCT CAST(date_trunc('month', fecha) AS DATE) AS mes FROM e),
+now AS (SELECT mes, debt_id, arg_max(estado, (fecha, fecha_carga, estado)) AS estado
+        FROM m JOIN e ON e.fecha < mes + INTERVAL 1 MONTH GROUP BY ALL),
+before AS (SELECT mes, debt_id, arg_max(estado, (fecha, fecha_carga, estado)) AS estado_previo
+           FROM m JOIN e ON e.fecha < mes GROUP BY ALL)
+SELECT mes, estado_previo, estado, CAST(count(*) AS BIGINT) AS n_deudas
+FROM now LEFT JOIN before USING (mes, debt_id) GROUP BY ALL"""
+
+INSTALLMENT_COMPLIANCE_SQL = f"""WITH pr AS {_distinct('promesas_pago')}, pg AS {_distinct('pagos')},
+c AS (SELECT DISTINCT promesa_id, num_cuota, {date_rule('fecha_cuota')} AS fecha_cuota, monto_cuota FROM cuotas_promesa),
+r AS (SELECT row_number() OVER () AS rid, promesa_id, customer_id, fecha_promesa, num_cuota, fecha_cuota, monto_cuota FROM pr JOIN c USING (promesa_id)),
+x AS (SELECT r.*,
+        (SELECT CAST(sum(CAST(o.monto_cuota AS DECIMAL(38,6))) AS DOUBLE) FROM c o
+         WHERE o.promesa_id = r.promesa_id AND o.fecha_cuota <= r.fecha_cuota) AS exigido,
+        coalesce((SELECT CAST(sum(CAST(pg.monto_pago AS DECIMAL(38,6))) AS DOUBLE) FROM pg
+         WHERE pg.customer_id = r.customer_id AND pg.fecha_pago >= r.fecha_promesa AND pg.fecha_pago <= r.fecha_cuota + 7), 0.0) AS pagado
+      FROM r)
+SELECT promesa_id, customer_id, num_cuota, fecha_cuota, monto_cuota, exigido, pagado,
+  CASE WHEN fecha_promesa IS NOT NULL AND fecha_cuota IS NOT NULL AND monto_cuota IS NOT NULL
+       THEN round(pagado, 2) >= round(exigido, 2) END AS cumplida
+FROM x"""
+
+AGENT_PRODUCTIVITY_SQL = f"""WITH a AS (SELECT gestion_id, arg_max(gestor_id, (fecha_carga, -gestor_id)) AS gestor_id FROM gestiones_gestor
+  WHERE gestion_id IS NOT NULL AND gestor_id IS NOT NULL GROUP BY 1),
+c AS (SELECT gestion_id, coalesce(bool_or(resultado = 'PROMESA DE PAGO'), false) AS promised FROM ({SILVER_GESTIONES_SQL}) GROUP BY 1),
+w AS (SELECT gestor_id, count(*) AS n, count(*) FILTER (WHERE promised) AS p FROM c JOIN a USING (gestion_id) GROUP BY 1),
+g AS (SELECT gestor_id, min(nombre) AS nombre FROM gestores GROUP BY 1)
+SELECT gestor_id, nombre, CAST(coalesce(n, 0) AS BIGINT) AS n_gestiones, CAST(coalesce(p, 0) AS BIGINT) AS n_promesas
+FROM g FULL JOIN w USING (gestor_id)"""

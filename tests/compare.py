@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("clientes", "deuda", "pagos", "gestiones_cobranza", "productos", "promesas_pago", "gestores", "dim_calendario")
+TABLES = ("clientes", "deuda", "pagos", "gestiones_cobranza", "productos", "promesas_pago", "gestores", "dim_calendario", "estados_deuda", "cuotas_promesa", "gestiones_gestor")
 
 
 def duck_rows(sql: str, root: str) -> list[tuple]:
