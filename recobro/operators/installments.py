@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recobro.functions.dates import parse_date_multi
 from recobro.functions.numeric import MONEY_DECIMAL
+from recobro.sources.storage import checkpoint_root
 
 GRACE_DAYS = 7
 
@@ -40,6 +41,7 @@ def installment_compliance(promises: DataFrame, cuotas: DataFrame, payments: Dat
     of two running totals, so no payment is paired with an installment.  As both amounts
     count from the first installment on, money never meets two installments.
     """
+    checkpoint_root(promises.sparkSession)
     up_to = Window.partitionBy("promesa_id").orderBy("fecha_cuota")
     amount = F.when(F.col("fecha_cuota").isNotNull(), F.col("monto_cuota").cast(MONEY_DECIMAL))
     due = clean_installments(cuotas).withColumn(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recobro.functions.dates import parse_date_multi
 from recobro.functions.labels import normalize_label
+from recobro.sources.storage import checkpoint_root
 
 CURE_DAYS = 90
 PAST_DUE, CURED = "VENCIDA", ("PAGADA", "VIGENTE")
@@ -30,6 +31,7 @@ def monthly_migration(estados_deuda: DataFrame) -> DataFrame:
     in which a debt has rows are kept; these moves are counted, and the debts that stay follow
     from running totals per status: those that had it before the month less those with a move.
     """
+    checkpoint_root(estados_deuda.sparkSession)
     rows = status_rows(estados_deuda).where("debt_id is not null and estado is not null and mes is not null")
     latest = F.max_by("estado", F.struct("fecha_estado", "fecha_carga", "estado"))
     month_ends = rows.groupBy("debt_id", "mes").agg(latest.alias("estado"))
@@ -88,6 +90,7 @@ def cure_rate_by_segment(estados_deuda: DataFrame, segments: DataFrame, n_segmen
 
     ``segments`` has ``customer_id``, ``cluster`` and the centre ``c1``, ``c2``, ``c3`` of the cluster.
     """
+    checkpoint_root(segments.sparkSession)
     centres = segments.groupBy("cluster").agg(*[F.first(c).alias(c) for c in ("c1", "c2", "c3")])
     # Cases are summed per customer first, so a customer with very many debts is one row per month in the join.
     cases = past_due_cases(estados_deuda).groupBy("customer_id", "mes").agg(
