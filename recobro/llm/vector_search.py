@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recobro.llm.vector_dedup import k_means, nearest
+from recobro.sources.storage import checkpoint_root
 
 #: A list is meant to hold about this many vectors.
 LIST_VECTORS = 8000
@@ -112,6 +113,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, fit_rows:
     Codebooks are fitted on about ``fit_rows`` vectors of each length; all vectors are indexed.
     """
     spark = vectors.sparkSession
+    checkpoint_root(spark)
     sound = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     valid = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(
         F.col("vec_id").isNotNull() & sound & F.exists("embedding", lambda x: x != 0)
