@@ -17,9 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recobro.sources.storage import checkpoint_root
+
 #: Trigram hashes are folded into this many counters.
 N_GRAM_SLOTS = 1 << 16
 EM_STEPS = 12
+#: A table of this many languages at most is sent to every executor.
+BROADCAST_LANGUAGES = 10_000
 NO_LANGUAGE = "und"
 
 
@@ -65,10 +69,13 @@ def fit(docs: DataFrame, docs_per_language: int = 2000, smoothing: float = 0.5)
     hash of their text; all of them where a language has fewer.  Without labelled text
     the model knows no language and every prediction is ``und``.
     """
+    checkpoint_root(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = labelled.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count("*")).alias("share"))
+    counts = labelled.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count("*")).alias("share")).checkpoint()
+    # With a row per language on every executor, the draw is a filter and no text is shuffled.
+    shares = F.broadcast(counts) if counts.count() <= BROADCAST_LANGUAGES else counts
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.join(counts, "lang").where(draw < F.col("share")).select("lang", "text")
+    sample = labelled.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
