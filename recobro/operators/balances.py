@@ -138,21 +138,23 @@ def recovery_cohort_by_due_month(balances: DataFrame, pagos_distinct: DataFrame)
     )
 
 
-def customer_monthly_balance(deuda_distinct: DataFrame, pagos_distinct: DataFrame) -> DataFrame:
+def customer_monthly_balance(deuda: DataFrame, pagos: DataFrame) -> DataFrame:
     """Running balance per customer at the end of every month with debt falling due or a payment.
 
-    Debts count in the month they fall due and payments in the month they are
-    dated; rows without a date are left out.  Movements are first reduced to one
+    Takes one row per debt and per payment, as delivered last: a debt that comes
+    again with a new status is still owed once.  Debts count in the month they
+    fall due and payments in the month they are dated; rows without a date are
+    left out.  Movements are first reduced to one
     row per customer and month, so the running window per customer covers at
     most one row per month of history, however many rows the customer has.
     """
     debt = (
-        deuda_distinct.filter(F.col("fecha_vencimiento").isNotNull())
+        deuda.filter(F.col("fecha_vencimiento").isNotNull())
         .groupBy("customer_id", F.trunc("fecha_vencimiento", "month").alias("month"))
         .agg(F.sum(F.col("monto_deuda").cast(MONEY_DECIMAL)).alias("deuda_mes"))
     )
     paid = (
-        pagos_distinct.filter(F.col("fecha_pago").isNotNull())
+        pagos.filter(F.col("fecha_pago").isNotNull())
         .groupBy("customer_id", F.trunc("fecha_pago", "month").alias("month"))
         .agg(F.sum(F.col("monto_pago").cast(MONEY_DECIMAL)).alias("pagado_mes"))
     )

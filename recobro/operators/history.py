@@ -8,12 +8,12 @@ a whole key's history in memory beyond one struct per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recobro.functions.dates import parse_date_multi
 from recobro.operators.quality import utc_date
-from recobro.sources import versioned
+from recobro.sources import keyed
 
 PAYMENT_TIEBREAK = ("monto_pago", "debt_id", "customer_id", "fecha_pago")
 
@@ -54,13 +54,22 @@ SCD2_ATTRIBUTES = ("dni", "nombre", "telefono", "direccion", "fecha_registro")
 SCD2_TIEBREAK = ("telefono", "direccion", "dni", "nombre", "fecha_registro")
 
 
+def customer_snapshots(clientes_raw: DataFrame) -> DataFrame:
+    """One row per customer and load: the greatest by phone, address, ID, name and sign-up text (NULL lowest)."""
+    return (
+        clientes_raw.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "fecha_carga")
+        .agg(F.max(F.struct(*SCD2_TIEBREAK)).alias("_v"))
+        .select("customer_id", "fecha_carga", *[F.col(f"_v.{c}").alias(c) for c in SCD2_ATTRIBUTES])
+    )
+
+
 def scd2_versions(clientes_raw: DataFrame) -> DataFrame:
     """Type-2 history: one validity interval per version of a customer's attributes.
 
-    Rows loaded at the same time are reduced to the greatest by phone, address,
-    ID, name and sign-up text first; a version starts whenever any attribute
-    differs from the previous load (NULL equal to NULL), and ends where the next
-    version starts.
+    Rows loaded at the same time are reduced to one first; a version starts
+    whenever any attribute differs from the previous load (NULL equal to NULL),
+    and ends where the next version starts.
 
     The comparisons with the previous load and the next version run per
     (customer, load day); the few values that cross a day boundary come from
@@ -68,13 +77,7 @@ def scd2_versions(clientes_raw: DataFrame) -> DataFrame:
     many tasks.
     """
     attrs = F.struct(*SCD2_ATTRIBUTES)
-    snaps = (
-        clientes_raw.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "fecha_carga")
-        .agg(F.max(F.struct(*SCD2_TIEBREAK)).alias("_v"))
-        .select("customer_id", "fecha_carga", *[F.col(f"_v.{c}").alias(c) for c in SCD2_ATTRIBUTES])
-        .withColumn("_day", utc_date("fecha_carga"))
-    )
+    snaps = customer_snapshots(clientes_raw).withColumn("_day", utc_date("fecha_carga"))
     in_day = Window.partitionBy("customer_id", "_day").orderBy("fecha_carga")
     by_day = Window.partitionBy("customer_id").orderBy("_day")
 
@@ -109,53 +112,39 @@ def scd2_versions(clientes_raw: DataFrame) -> DataFrame:
 SCD2_COLUMNS = ["customer_id", "dni", "nombre", "telefono", "direccion", "valid_from", "valid_to", "is_current"]
 
 
-def scd2_merge(history: DataFrame, batch_raw: DataFrame) -> DataFrame:
-    """Merge a later batch of raw customer rows into a stored history.
-
-    The current version of a changed customer is closed at the new version's
-    start and the new version is inserted; unchanged customers keep their rows.
-    Versions are rebuilt from the stored version starts plus the new loads, which
-    gives the same table as building the history from all loads at once.  The
-    stored history keeps ``fecha_registro`` so later loads compare against every
-    tracked attribute.
-    """
-    stored = history.select(
-        "customer_id",
-        "dni",
-        "nombre",
-        "telefono",
-        "direccion",
-        "fecha_registro",
-        F.col("valid_from").alias("fecha_carga"),
-    )
-    incoming = batch_raw.select("customer_id", "dni", "nombre", "telefono", "direccion", "fecha_registro", "fecha_carga")
-    return scd2_versions(stored.unionByName(incoming))
-
-
-def upsert_payments(spark, batch_raw: DataFrame, table_root: str) -> DataFrame:
+def upsert_payments(spark: SparkSession, batch_raw: DataFrame, table_root: str) -> DataFrame:
     """Upsert a batch of raw payment rows into the stored current-state table at ``table_root``.
 
-    Matched payment ids take the newer delivery, new ids are inserted, and
-    re-applying a batch leaves the table as it was.  Returns the new version.
+    Matched payment ids take the newer delivery, new ids are inserted, and re-applying a
+    batch leaves the table as it was.  Only buckets with payments of the batch are
+    rewritten.  Returns the whole table; ``fecha_pago_texto`` is the date as delivered,
+    which decides between deliveries of one load.
     """
-    from recobro.sources import versioned
-
-    current = versioned.read_current(spark, table_root)
-    base = current if current is not None else batch_raw.limit(0)
-    number = versioned.write_next(merge_latest(base, batch_raw), table_root)
-    return spark.read.parquet(f"{table_root.rstrip('/')}/version={number}")
+    batch = batch_raw.select("payment_id", "debt_id", "customer_id", "monto_pago", "fecha_pago", "fecha_carga").filter(
+        F.col("payment_id").isNotNull() & F.col("customer_id").isNotNull()
+    )
+    touched = keyed.touched_buckets(batch, ["payment_id"])
+    stored = keyed.read(spark, table_root, touched)
+    known = batch.limit(0) if stored is None else stored.drop("fecha_pago").withColumnRenamed("fecha_pago_texto", "fecha_pago")
+    merged = merge_latest(known.select(*batch.columns), batch).withColumn("fecha_pago_texto", F.col("fecha_pago"))
+    keyed.replace_buckets(merged.withColumn("fecha_pago", parse_date_multi("fecha_pago")), table_root, ["payment_id"], touched)
+    return keyed.read(spark, table_root)
 
 
-def merge_customer_history(spark, batch_raw: DataFrame, table_root: str) -> DataFrame:
+def merge_customer_history(spark: SparkSession, batch_raw: DataFrame, table_root: str) -> DataFrame:
     """Merge a batch of raw customer rows into the stored type-2 history at ``table_root``.
 
-    Current versions of changed customers are closed and new versions inserted.
-    Returns the new version of the history.
+    Current versions of changed customers are closed and new versions inserted.  Batches may
+    come in any order: every load's row of a customer is kept under ``cargas``, so an extract
+    that arrives late splits the version it falls into.  Only buckets with customers of the
+    batch are rebuilt.  A merge that was stopped midway is completed by repeating it.
+    Returns the whole history.
     """
-    from recobro.sources import versioned
-
-    current = versioned.read_current(spark, table_root)
-    batch = batch_raw.filter(F.col("customer_id").isNotNull()).dropDuplicates()
-    merged = scd2_versions(batch) if current is None else scd2_merge(current, batch)
-    number = versioned.write_next(merged, table_root)
-    return spark.read.parquet(f"{table_root.rstrip('/')}/version={number}")
+    loads, versions = f"{table_root.rstrip('/')}/cargas", f"{table_root.rstrip('/')}/versiones"
+    batch = customer_snapshots(batch_raw)
+    touched = keyed.touched_buckets(batch, ["customer_id"])
+    stored = keyed.read(spark, loads, touched)
+    merged = batch if stored is None else customer_snapshots(stored.unionByName(batch))
+    keyed.replace_buckets(merged, loads, ["customer_id"], touched)
+    keyed.replace_buckets(scd2_versions(keyed.read(spark, loads, touched)), versions, ["customer_id"], touched)
+    return keyed.read(spark, versions)

@@ -32,6 +32,7 @@ from recobro.operators import (
 from recobro.operators.silver import drop_duplicate_rows
 from recobro.plans import incremental, medallion
 from recobro.plans.common import raw, silver, silver_distinct
+from recobro.sources import keyed
 from recobro.sources.storage import layer_path, work_root
 from recobro.specs import EVENT_DATE, LOAD_TIME, SILVER_SPECS, TABLE_KEY
 from recobro.streaming import streams
@@ -299,7 +300,8 @@ def recovery_cohort_by_due_month(spark: SparkSession, raw_root: str) -> DataFram
 
 def customer_monthly_balance(spark: SparkSession, raw_root: str) -> DataFrame:
     """Running balance per customer at the end of each month with debt due or payments."""
-    return balances.customer_monthly_balance(silver_distinct(spark, raw_root, "deuda"), silver_distinct(spark, raw_root, "pagos"))
+    debts = history.latest_by_key(silver(spark, raw_root, "deuda", keep_load_time=True), "debt_id", ["fecha_carga"])
+    return balances.customer_monthly_balance(debts, history.current_payments(raw(spark, raw_root, "pagos")))
 
 
 # ---------------------------------------------------------------- promises and attribution
@@ -373,7 +375,7 @@ def extract_upsert_merge(spark: SparkSession, raw_root: str) -> DataFrame:
     """Current-state Silver payments keyed by payment_id, latest load wins, stored by upsert."""
     lake = work_root(spark, "extract_upsert_merge")
     stored = history.upsert_payments(spark, raw(spark, raw_root, "pagos"), layer_path(lake, "silver", "pagos_actual"))
-    return history.current_payments(stored)
+    return stored.select("payment_id", "debt_id", "customer_id", "monto_pago", "fecha_pago", "fecha_carga")
 
 
 # ---------------------------------------------------------------- quality audits
@@ -580,7 +582,7 @@ def stream_daily_collections(spark: SparkSession, raw_root: str) -> DataFrame:
     """Running daily cash-collection totals kept current as payment extracts arrive."""
     target, checkpoint = _stream_paths(spark, "stream_daily")
     streams.stream_daily_collections(spark, raw_root, target, checkpoint, file_glob="pagos.parquet")
-    return streams.read_daily_collections(spark, target)
+    return keyed.read(spark, target)
 
 
 def stream_customer_running_totals(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -589,14 +591,14 @@ def stream_customer_running_totals(spark: SparkSession, raw_root: str) -> DataFr
     streams.stream_customer_running_totals(
         spark, raw_root, target, checkpoint, pagos_glob="pagos.parquet", gestiones_glob="gestiones_cobranza.parquet"
     )
-    return streams.read_current(spark, target, ["customer_id"])
+    return keyed.read(spark, target)
 
 
 def stream_contact_overload_alerts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Customer-days with more than five distinct contacts, as contacts stream in."""
     target, checkpoint = _stream_paths(spark, "stream_overload")
     streams.stream_contact_overload_alerts(spark, raw_root, target, checkpoint, limit=5, file_glob="gestiones_cobranza.parquet")
-    return streams.read_current(spark, f"{target}/counts", ["customer_id", "fecha_gestion"])
+    return keyed.read(spark, f"{target}/counts").drop("lote_alerta")
 
 
 def stream_windowed_collections_watermark(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -527,11 +527,15 @@ WHERE fecha_gestion IS NOT NULL
 GROUP BY customer_id, fecha_gestion HAVING count(DISTINCT gestion_id) > 5"""
 
 
+LATEST_DEBTS = f"""SELECT * FROM ({silver_select('deuda', load_time=True)})
+QUALIFY row_number() OVER (PARTITION BY debt_id ORDER BY fecha_carga DESC NULLS LAST, customer_id DESC, product_id DESC NULLS LAST,
+                           monto_deuda DESC NULLS LAST, fecha_vencimiento DESC NULLS LAST, estado DESC NULLS LAST) = 1"""
+
 CUSTOMER_MONTHLY_BALANCE_SQL = f"""WITH d AS (SELECT customer_id, CAST(date_trunc('month', fecha_vencimiento) AS DATE) AS month,
                   sum(CAST(monto_deuda AS DECIMAL(38,6))) AS deuda_mes
-           FROM {_distinct('deuda')} WHERE fecha_vencimiento IS NOT NULL GROUP BY 1, 2),
+           FROM ({LATEST_DEBTS}) WHERE fecha_vencimiento IS NOT NULL GROUP BY 1, 2),
 p AS (SELECT customer_id, CAST(date_trunc('month', fecha_pago) AS DATE) AS month, sum(CAST(monto_pago AS DECIMAL(38,6))) AS pagado_mes
-      FROM {_distinct('pagos')} WHERE fecha_pago IS NOT NULL GROUP BY 1, 2),
+      FROM ({EXTRACT_UPSERT_MERGE_SQL}) WHERE fecha_pago IS NOT NULL GROUP BY 1, 2),
 m AS (SELECT customer_id, month, coalesce(d.deuda_mes, 0) AS deuda_mes, coalesce(p.pagado_mes, 0) AS pagado_mes
       FROM d FULL JOIN p USING (customer_id, month)),
 c AS (SELECT *, sum(deuda_mes) OVER w AS da, sum(pagado_mes) OVER w AS pa FROM m

@@ -89,3 +89,33 @@ def test_versioned_table_skips_incomplete_versions(spark, tmp_path):
     assert versioned.write_next(spark.range(5), root) == 3
     assert versioned.read_current(spark, root).count() == 5
     assert (tmp_path / "t" / "version=2" / "part-0.parquet").read_bytes() == b"partial"
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    from recobro.sources import keyed, versioned
+
+    root = str(tmp_path / "totals")
+    assert keyed.read(spark, root) is None
+    keyed.upsert(spark.createDataFrame([], "id long, total long"), root, ["id"])
+    assert keyed.read(spark, root).collect() == []
+    keyed.upsert(spark.range(500).selectExpr("id", "id AS total"), root, ["id"])
+    change = spark.createDataFrame([(3, -1), (None, 7)], "id long, total long")
+    for _ in range(2):
+        keyed.upsert(change, root, ["id"])
+    rows = {r.id: r.total for r in keyed.read(spark, root).collect()}
+    assert rows == {i: i for i in range(500)} | {3: -1, None: 7}
+    assert keyed.read(spark, root).count() == 501
+    last = versioned.versions(spark, f"{root}/rows")[-1]
+    assert {int(b) for b in versioned.partition_values(spark, f"{root}/rows", last, keyed.BUCKET)} == set(keyed.touched_buckets(change, ["id"]))
+
+
+def test_keyed_table_ignores_an_update_that_was_stopped(spark, tmp_path):
+    from recobro.sources import keyed, versioned
+
+    root = str(tmp_path / "totals")
+    keyed.upsert(spark.createDataFrame([(1, 1)], "id long, total long"), root, ["id"])
+    # Rows of an update that ended before its index was written.
+    versioned.write_next(spark.createDataFrame([(1, 99, 0)], "id long, total long, cubeta int"), f"{root}/rows", partition_by=keyed.BUCKET)
+    assert [tuple(r) for r in keyed.read(spark, root).collect()] == [(1, 1)]
+    keyed.upsert(spark.createDataFrame([(2, 2)], "id long, total long"), root, ["id"])
+    assert sorted(tuple(r) for r in keyed.read(spark, root).collect()) == [(1, 1), (2, 2)]

@@ -1,5 +1,6 @@
 """Laws and acceptance rules for jobs whose result is not one fixed table."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -47,13 +48,17 @@ def test_upsert_merge_any_batch_split(spark, root):
     assert normalized(again.collect()) == normalized(state.collect())
 
 
-def test_scd2_merge_matches_full_build(spark, root):
-    clientes = drop_duplicate_rows(raw(spark, root, "clientes"))
-    cut = F.lit("2022-01-01").cast("timestamp")
-    full = history.scd2_versions(clientes)
-    merged = history.scd2_merge(history.scd2_versions(clientes.filter(F.col("fecha_carga") < cut)), clientes.filter(F.col("fecha_carga") >= cut))
-    cols = history.SCD2_COLUMNS
-    assert normalized(full.select(*cols).collect()) == normalized(merged.select(*cols).collect())
+def test_late_customer_extract_splits_the_version_it_falls_into(spark, tmp_path):
+    """Made-up loads of one customer whose phone was briefly another; that extract arrives last."""
+    schema = "customer_id long, dni string, nombre string, telefono string, direccion string, fecha_registro string, fecha_carga timestamp"
+
+    def load(day, phone):
+        return spark.createDataFrame([(1, "d", "n", phone, None, None, dt.datetime(2024, 1, day))], schema)
+
+    for day, phone in ((1, "111"), (2, "111"), (4, "111"), (5, "111"), (3, "222")):
+        stored = history.merge_customer_history(spark, load(day, phone), str(tmp_path / "clientes"))
+    got = sorted((r.valid_from.day, r.telefono, r.is_current) for r in stored.collect())
+    assert got == [(1, "111", False), (3, "222", False), (4, "111", True)]
 
 
 def _union_find_components(rows):
@@ -238,7 +243,8 @@ def test_stored_merges_batch_by_batch_equal_one_shot(spark, root, tmp_path):
     for b in batches(pagos):
         stored = history.upsert_payments(spark, b, str(tmp_path / "pagos"))
     again = history.upsert_payments(spark, pagos.filter(F.col("fecha_carga") >= F.lit(cuts[2]).cast("timestamp")), str(tmp_path / "pagos"))
-    one_shot = history.merge_latest(pagos.limit(0), pagos)
+    one_shot = history.current_payments(pagos)
+    stored, again = stored.select(*one_shot.columns), again.select(*one_shot.columns)
     assert normalized(stored.collect()) == normalized(one_shot.collect()) == normalized(again.collect())
 
     for b in batches(clientes):
@@ -246,3 +252,13 @@ def test_stored_merges_batch_by_batch_equal_one_shot(spark, root, tmp_path):
     full = history.scd2_versions(clientes.dropDuplicates())
     cols = history.SCD2_COLUMNS
     assert normalized(hist.select(*cols).collect()) == normalized(full.select(*cols).collect())
+
+
+def test_monthly_balance_counts_a_redelivered_debt_once(spark, tmp_path):
+    """A made-up debt delivered twice, the second time as paid."""
+    from recobro.specs import RAW_SCHEMAS, with_load_time
+
+    debts = [(7, 1, 1, 80.0, "2024-01-10", status, dt.datetime(2024, 2, day)) for status, day in (("vigente", 1), ("pagada", 2))]
+    spark.createDataFrame(debts, with_load_time(RAW_SCHEMAS["deuda"])).write.parquet(str(tmp_path / "deuda.parquet"))
+    spark.createDataFrame([], with_load_time(RAW_SCHEMAS["pagos"])).write.parquet(str(tmp_path / "pagos.parquet"))
+    assert [r.saldo for r in q.customer_monthly_balance(spark, str(tmp_path)).collect()] == [80.0]
