@@ -45,11 +45,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     groups = groups.groupBy(F.col("doc_id").alias("key")).agg(F.first("component_id").alias("group"))
     ids = docs.groupBy(key.alias("key")).agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-    first = groups.join(ids, "key").groupBy("group").agg(F.min_by(F.struct("key", "n"), order).alias("first"))
-    first = first.select(F.col("first.key").alias("key"), "first.n").checkpoint()
+    members = groups.join(ids, "key")
+    first = members.groupBy("group").agg(F.min_by("key", order).alias("first"))
+    others = members.join(first, "group").where("key != first OR n > 1").select("key", F.expr("key = first").alias("repeated"))
+    # Stored, its size is known: Spark sends a short list to the documents and shuffles them only for a long one.
+    folder = work_root(spark, "near-copies")
+    others.write.parquet(folder)
+    others = spark.read.parquet(folder)
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(first.where("n = 1"), "key", "left_semi")
-    repeated = first.where("n > 1")
+    kept = keyed.join(others, "key", "left_anti")
+    repeated = others.where("repeated")
     if not repeated.isEmpty():
         kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
     return kept.select("row.*")

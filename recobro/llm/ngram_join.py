@@ -119,11 +119,10 @@ def _verified_links(sets: DataFrame, percent: int) -> DataFrame:
     groups = sets.groupBy("whole_prefix", "n").agg(F.min("id").alias("group"), F.first("prefix").alias("prefix"))
     postings = groups.select("group", F.explode("prefix").alias("gram"))
     clusters = connected_components(postings, "group", "gram").withColumnRenamed("component", "cluster")
-    members = (
-        sets.join(groups.drop("prefix"), ["whole_prefix", "n"])
-        .join(clusters, "group")
-        .select("cluster", "id", "grams")
-    )
+    members = sets.join(groups.drop("prefix"), ["whole_prefix", "n"]).join(clusters, "group").select("cluster", "id")
+    # The n-grams outweigh all else, so they join when the cells are known.
+    cells = sets.select("id", "grams").join(in_cells(members, ["cluster"], "id", CELL_SETS), "id")
+
     def verify(cell: pd.DataFrame) -> pd.DataFrame:
         ids = cell["id"].to_numpy()
         linked = similar_pairs([np.frombuffer(x, np.uint64) for x in cell["grams"]], percent)
@@ -131,9 +130,7 @@ def _verified_links(sets: DataFrame, percent: int) -> DataFrame:
         joined = first != np.arange(len(first))
         return pd.DataFrame({"a": ids[joined], "b": ids[first[joined]]})
 
-    return (
-        in_cells(members, ["cluster"], "id", CELL_SETS).groupBy("cluster", "low", "high").applyInPandas(verify, "a long, b long")
-    )
+    return cells.groupBy("cluster", "low", "high").applyInPandas(verify, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
