@@ -146,24 +146,24 @@ def contact_payment_conversion(gestiones_distinct: DataFrame, pagos_distinct: Da
 
     A contact converts when the customer has a payment with a positive amount
     dated from the contact date to ``window_days`` days after it, inclusive.
-    Each contact is matched against one row per (customer, paying day), so the
-    work is a fixed multiple of the contacts, however many payments a customer has.
+    Time is cut into periods as long as that window, so a payment concerns contacts
+    of its own period and of the one before.  Each contact meets one row, with the few
+    paying days that concern its period, and is never repeated.
     """
+    days = window_days + 1
+    paying_period = F.floor(_epoch_day("fecha_pago") / days)
     paying_days = (
         pagos_distinct.filter(F.col("fecha_pago").isNotNull() & (F.col("monto_pago") > 0))
-        .select("customer_id", F.col("fecha_pago").alias("_day"))
-        .distinct()
-        .withColumn("_paid", F.lit(True))
+        .select("customer_id", "fecha_pago", F.explode(F.array(paying_period - 1, paying_period)).alias("_period"))
+        .groupBy("customer_id", "_period")
+        .agg(F.collect_set("fecha_pago").alias("_paying_days"))
     )
-    contacts = gestiones_distinct.filter(F.col("fecha_gestion").isNotNull())
-    cols = contacts.columns
-    offered = contacts.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(window_days))).alias("_k")).withColumn(
-        "_day", F.date_add("fecha_gestion", F.col("_k"))
-    )
-    converted = (
-        offered.join(paying_days, ["customer_id", "_day"], "left")
-        .groupBy(*cols)
-        .agg(F.max(F.coalesce(F.col("_paid"), F.lit(False))).alias("_converted"))
+    contacts = gestiones_distinct.filter(F.col("fecha_gestion").isNotNull()).select(
+        "customer_id", "canal", "fecha_gestion", F.floor(_epoch_day("fecha_gestion") / days).alias("_period")
+    )
+    in_window = F.exists("_paying_days", lambda day: F.datediff(day, F.col("fecha_gestion")).between(0, window_days))
+    converted = contacts.join(paying_days, ["customer_id", "_period"], "left").select(
+        "canal", F.coalesce(in_window, F.lit(False)).alias("_converted")
     )
     return converted.groupBy("canal").agg(
         F.count(F.lit(1)).alias("n_gestiones"),

@@ -48,3 +48,9 @@ def test_kpi_joins_are_sort_merge_without_broadcast(spark, data_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert text.count("SortMergeJoin") == 3
     assert "BroadcastExchange" not in text and "BroadcastHashJoin" not in text
+
+
+def test_conversion_does_not_repeat_contacts(spark, data_dir):
+    text = plan_text(q.contact_payment_conversion(spark, f"{data_dir}/sf0.001"))
+    repeated = [line for line in text.splitlines() if "Generate explode" in line]
+    assert repeated and not any("fecha_gestion" in line for line in repeated)
