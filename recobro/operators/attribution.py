@@ -212,15 +212,17 @@ def promise_followup_gap(compliance: DataFrame, gestiones_distinct: DataFrame, w
             hit.alias("_contact"),
         )
     ).withColumn("_month", F.trunc("_date", "month"))
+    # Both windows run backwards in time: a frame that grows with each row is read once,
+    # while one that shrinks is read again for every row.
     ahead = (
         Window.partitionBy("customer_id", "_month")
-        .orderBy("_date", "_kind", F.col("_contact.gestion_id"), F.col("_contact.canal").asc_nulls_first())
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.desc("_date"), F.desc("_kind"), F.desc("_contact.gestion_id"), F.col("_contact.canal").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = events.withColumn("_next", F.first("_contact", ignorenulls=True).over(ahead)).filter(F.col("_kind") == 0)
+    local = events.withColumn("_next", F.last("_contact", ignorenulls=True).over(ahead)).filter(F.col("_kind") == 0)
     per_month = events.groupBy("customer_id", "_month").agg(F.min("_contact").alias("_first"))
-    later = Window.partitionBy("customer_id").orderBy("_month").rowsBetween(1, Window.unboundedFollowing)
-    next_month = per_month.select("customer_id", "_month", F.first("_first", ignorenulls=True).over(later).alias("_later"))
+    later = Window.partitionBy("customer_id").orderBy(F.desc("_month")).rowsBetween(Window.unboundedPreceding, -1)
+    next_month = per_month.select("customer_id", "_month", F.last("_first", ignorenulls=True).over(later).alias("_later"))
     found = local.join(next_month, ["customer_id", "_month"]).withColumn("_hit", F.coalesce("_next", "_later"))
     return found.select(
         "promesa_id",

@@ -54,3 +54,9 @@ def test_conversion_does_not_repeat_contacts(spark, data_dir):
     text = plan_text(q.contact_payment_conversion(spark, f"{data_dir}/sf0.001"))
     repeated = [line for line in text.splitlines() if "Generate explode" in line]
     assert repeated and not any("fecha_gestion" in line for line in repeated)
+
+
+def test_followup_windows_never_shrink(spark, data_dir):
+    """A frame up to the last row is read again for every row, which takes a busy customer's month squared time."""
+    text = plan_text(q.promise_followup_gap(spark, f"{data_dir}/sf0.001"))
+    assert "unboundedpreceding" in text and "unboundedfollowing" not in text
