@@ -38,6 +38,18 @@ def test_landing_skips_files_without_rows(spark, tmp_path):
     assert land_csv_folder(spark, str(tmp_path / "absent"), lake).count() == 0
 
 
+def test_landing_reads_extracts_in_part_files(spark, tmp_path):
+    # Made-up extract for this test, in two part files with a header each; the second one holds the only text.
+    folder = tmp_path / "raw" / "a.csv"
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_text("id,code\n1,7\n2,8\n")
+    (folder / "part-1.csv").write_text('id,code\n3,"two\nlines"\n')
+    lake = str(tmp_path / "lake")
+    assert [tuple(r) for r in land_csv_folder(spark, str(tmp_path / "raw"), lake).collect()] == [("a", 3, 2)]
+    landed = spark.read.parquet(layer_path(lake, "bronze", "a"))
+    assert sorted(tuple(r) for r in landed.collect()) == [(1, "7"), (2, "8"), (3, "two\nlines")]
+
+
 def test_rerun_replaces_and_bi_snapshot_is_isolated(spark, data_dir, tmp_path):
     root, lake = f"{data_dir}/sf0.001", str(tmp_path / "lake")
     first = medallion.medallion_full_refresh_run(spark, root, lake, "test_bi").collect()
