@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from recobro.plans import medallion
-from recobro.sources.csv import land_csv_folder, read_csv_typed
+from recobro.sources.csv import land_csv_folder, read_csv_text, read_csv_typed, records_span_lines
 from recobro.sources.storage import layer_path, read_raw
 from recobro.specs import RAW_SCHEMAS
 
@@ -50,6 +50,34 @@ def test_landing_reads_extracts_in_part_files(spark, tmp_path):
     assert sorted(tuple(r) for r in landed.collect()) == [(1, "7"), (2, "8"), (3, "two\nlines")]
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Files are split among tasks from 1 KB on."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def write_made_up_extract(path, last_cell):
+    """600 rows, made up for these tests, and one more with the given text in its last cell."""
+    path.write_text("id,code\n" + "".join(f"{k},c{k}\n" for k in range(600)) + f'600,"{last_cell}"\n')
+
+
+def test_one_csv_file_is_split_unless_records_span_lines(spark, tmp_path, small_splits):
+    for name, cell, split in (("flat", 'a ""b"", c', True), ("broken", "two\nlines", False)):
+        write_made_up_extract(tmp_path / f"{name}.csv", cell)
+        text = read_csv_text(spark, str(tmp_path / f"{name}.csv"))
+        assert (text.rdd.getNumPartitions() > 1) == split
+        rows = {r.id: r.code for r in text.collect()}
+        assert rows == {str(k): f"c{k}" for k in range(600)} | {"600": cell.replace('""', '"')}
+
+
+@pytest.mark.parametrize("line", ['1,5" pipe', '1,"x" y', "1,x\ry", "  ", '1,"x'])
+def test_lines_that_may_not_be_records_are_found(spark, tmp_path, line):
+    (tmp_path / "a.csv").write_text(f"a,b\n{line}\n", newline="")
+    assert records_span_lines(spark, str(tmp_path / "a.csv"))
+
+
 def test_rerun_replaces_and_bi_snapshot_is_isolated(spark, data_dir, tmp_path):
     root, lake = f"{data_dir}/sf0.001", str(tmp_path / "lake")
     first = medallion.medallion_full_refresh_run(spark, root, lake, "test_bi").collect()
