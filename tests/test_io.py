@@ -78,6 +78,15 @@ def test_lines_that_may_not_be_records_are_found(spark, tmp_path, line):
     assert records_span_lines(spark, str(tmp_path / "a.csv"))
 
 
+def test_typed_read_keeps_line_breaks_in_cells(spark, tmp_path, small_splits):
+    schema = StructType().add("id", "long").add("code", "string")
+    for name, cell in (("flat", "one line"), ("broken", "two\nlines")):
+        write_made_up_extract(tmp_path / f"{name}.csv", cell)
+        rows = read_csv_typed(spark, str(tmp_path / f"{name}.csv"), schema)
+        assert (rows.rdd.getNumPartitions() > 1) == (name == "flat")
+        assert {r.id: r.code for r in rows.collect()} == {k: f"c{k}" for k in range(600)} | {600: cell}
+
+
 def test_rerun_replaces_and_bi_snapshot_is_isolated(spark, data_dir, tmp_path):
     root, lake = f"{data_dir}/sf0.001", str(tmp_path / "lake")
     first = medallion.medallion_full_refresh_run(spark, root, lake, "test_bi").collect()
