@@ -231,7 +231,7 @@ def promotion_check(spark: SparkSession, lake_root: str, tables=GENERIC_TABLES)
 
 
 def raw_folder_to_silver_run(
-    spark: SparkSession, raw_folder: str, lake_root: str, multi_line: bool = True, tables=GENERIC_TABLES
+    spark: SparkSession, raw_folder: str, lake_root: str, multi_line: bool | None = None, tables=GENERIC_TABLES
 ) -> DataFrame:
     """Land a folder of CSV files as Bronze, promote them to de-duplicated Silver and check what was stored.
 

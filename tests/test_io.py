@@ -87,6 +87,13 @@ def test_typed_read_keeps_line_breaks_in_cells(spark, tmp_path, small_splits):
         assert {r.id: r.code for r in rows.collect()} == {k: f"c{k}" for k in range(600)} | {600: cell}
 
 
+def test_one_csv_file_is_landed_by_many_tasks(spark, tmp_path, small_splits):
+    (tmp_path / "raw").mkdir()
+    write_made_up_extract(tmp_path / "raw" / "a.csv", "one line")
+    assert [tuple(r) for r in land_csv_folder(spark, str(tmp_path / "raw"), str(tmp_path)).collect()] == [("a", 601, 2)]
+    assert len(list((tmp_path / "bronze" / "a").glob("part-*.parquet"))) > 1
+
+
 def test_rerun_replaces_and_bi_snapshot_is_isolated(spark, data_dir, tmp_path):
     root, lake = f"{data_dir}/sf0.001", str(tmp_path / "lake")
     first = medallion.medallion_full_refresh_run(spark, root, lake, "test_bi").collect()
