@@ -11,7 +11,10 @@ from tests.compare import assert_same
 
 @pytest.fixture(scope="module")
 def raw(spark, data_dir):
-    return {t: spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet").cache() for t in incremental.TABLES}
+    tables = {t: spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet").cache() for t in incremental.TABLES}
+    yield tables
+    for table in tables.values():
+        table.unpersist()
 
 
 @pytest.fixture(scope="module")
